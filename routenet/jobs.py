@@ -308,3 +308,39 @@ def self_loop_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def shared_airport_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
     return T.shared_airport_codes(net_of(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+_STREAM_RUNS: dict[tuple, object] = {}
+
+
+def _stream_tables(spark: SparkSession, feed_dir: str):
+    """Run the streaming route cleaner over the feed folder's route feed once per application."""
+    from routenet.streaming.routes import RouteStreamCleaner, StreamTables, run_to_completion
+
+    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"))
+    if key not in _STREAM_RUNS:
+        net = net_of(spark, feed_dir)
+        tables = StreamTables(scratch_path(spark, "route-stream"))
+        cleaner = RouteStreamCleaner(net.airline, net.airport, tables)
+        _STREAM_RUNS[key] = run_to_completion(cleaner, spark, feed_dir.rstrip("/"), glob="route_feed.parquet")
+    return _STREAM_RUNS[key]
+
+
+def stream_clean_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from routenet.streaming.routes import read_clean_routes
+
+    return read_clean_routes(spark, _stream_tables(spark, feed_dir))
+
+
+def stream_route_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from routenet.streaming.routes import read_quarantine
+
+    return read_quarantine(spark, _stream_tables(spark, feed_dir))
+
+
+def stream_airport_traffic(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from routenet.streaming.routes import read_traffic
+
+    return read_traffic(spark, _stream_tables(spark, feed_dir))
