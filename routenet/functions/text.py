@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -21,7 +23,11 @@ PANDAS_NULL_TOKENS: tuple[str, ...] = (
 #: space, next-line, and every Unicode separator (which includes the no-break space).
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\p{Z}]"
 
-_OUTER_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+#: The same characters as a plain string, for ``trim``: the ASCII ones listed above plus
+#: every code point whose Unicode category is a separator (Zs, Zl, Zp).
+WHITESPACE_CHARS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85" + "".join(
+    chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) in ("Zs", "Zl", "Zp") and c != 0x20
+)
 _TOKEN = rf"[^\t\n\x0B\f\r\x1C-\x1F \x{{85}}\p{{Z}}]+"
 
 
@@ -40,7 +46,7 @@ def null_tokens_to_null(c: Column | str, tokens: Iterable[str] = DEFAULT_NULL_TO
 
 def strip_text(c: Column | str) -> Column:
     """Remove all outer white space, including tabs and no-break spaces."""
-    return F.regexp_replace(col_of(c), _OUTER_WHITESPACE, "")
+    return F.trim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -175,7 +175,7 @@ def page_rank(
     vertices: DataFrame,
     weighted_edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-7,
     max_rounds: int = 500,
 ) -> DataFrame:
     """Stationary random-surfer rank with weights and dangling mass spread evenly.
@@ -184,7 +184,8 @@ def page_rank(
     Because ranks sum to one, the dangling term equals (1 - sum of edge contributions)/N
     once the teleport term is included, so each round needs only the total of the edge
     contributions, taken as a scalar subquery inside the same plan.  Rounds stop when the
-    largest relative change falls below ``tolerance``.
+    largest relative change falls below ``tolerance``; the remaining error is then at
+    most about d/(1-d) times that change.
     """
     v = materialize(vertices.select("id").distinct())
     n = v.count()

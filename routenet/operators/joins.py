@@ -49,10 +49,16 @@ def reference_flag(
 ) -> DataFrame:
     """Add boolean ``flag``: ``col`` is not NULL and exists in ``parent``.
 
-    The parent is reduced to distinct keys before the join, so the join never fans out.
+    The parent is reduced to distinct non-NULL keys before the join, so the join never
+    fans out.  The join key is compared null-safely: a NULL child key still finds no
+    parent, but the optimizer infers no ``IS NOT NULL`` filter to push into the child's
+    parsing.
     """
-    keys = parent.select(F.col(parent_col).alias("_ref_key")).distinct().withColumn("_ref_hit", F.lit(True))
-    joined = df.join(keys, df[col] == keys["_ref_key"], "left")
+    keys = (
+        parent.select(F.col(parent_col).alias("_ref_key")).where(F.col("_ref_key").isNotNull())
+        .distinct().withColumn("_ref_hit", F.lit(True))
+    )
+    joined = df.join(keys, df[col].eqNullSafe(keys["_ref_key"]), "left")
     return joined.withColumn(flag, F.coalesce(F.col("_ref_hit"), F.lit(False))).drop("_ref_key", "_ref_hit")
 
 

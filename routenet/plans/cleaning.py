@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routenet.functions.numeric import parse_decimal, parse_whole
-from routenet.functions.text import clean_code, clean_text
+from routenet.operators.fields import Field, clean_fields
 from routenet.operators.joins import broadcast_if_small, lookup_code, split_by_references
 from routenet.operators.numbering import assign_surrogate_key
 from routenet.operators.rows import dedup_keep_first, explode_tokens, require_keys
@@ -23,6 +22,49 @@ ROUTE_IDENTITY = ["airline_id", "source_airport_id", "destination_airport_id", "
 
 FR = ORDER_COLUMN
 
+#: How each cleaned column is made from its feed column.
+COUNTRY_FIELDS = [Field("iso_code", "iso_code", "code"), Field("country_name", "name")]
+PLANE_FIELDS = [
+    Field("plane_iata_code", "iata_code", "code"),
+    Field("plane_name", "name"),
+    Field("plane_icao_code", "icao_code", "code"),
+]
+AIRPORT_FIELDS = [
+    Field("airport_id", "airport_id", "bigint"),
+    Field("airport_name", "name"),
+    Field("city", "city"),
+    Field("country_name", "country_name"),
+    Field("iata_code", "iata_code", "code"),
+    Field("icao_code", "icao_code", "code"),
+    Field("latitude", "latitude", "decimal", 9, 6),
+    Field("longitude", "longitude", "decimal", 9, 6),
+    Field("altitude", "altitude", "int"),
+    Field("timezone_offset", "timezone_offset", "decimal", 4, 2),
+    Field("dst", "dst", "code"),
+    Field("tz_database_time_zone", "tz_database_timezone"),
+]
+AIRLINE_FIELDS = [
+    Field("airline_id", "airline_id", "bigint"),
+    Field("airline_name", "name"),
+    Field("alias", "alias"),
+    Field("iata_code", "iata_code", "code"),
+    Field("icao_code", "icao_code", "code"),
+    Field("callsign", "callsign"),
+    Field("country_name", "country_name"),
+    Field("active", "active", "code"),
+]
+ROUTE_FIELDS = [
+    Field("airline_code", "airline_code", "code"),
+    Field("airline_id", "airline_id", "bigint"),
+    Field("source_airport_code", "source_airport_code", "code"),
+    Field("source_airport_id", "source_airport_id", "bigint"),
+    Field("destination_airport_code", "destination_airport_code", "code"),
+    Field("destination_airport_id", "destination_airport_id", "bigint"),
+    Field("codeshare", "codeshare", "raw"),
+    Field("stops", "stops", "int"),
+    Field("equipment", "equipment"),
+]
+
 
 def _spec(df: DataFrame, table: str, keep_order: bool) -> DataFrame:
     cols = TABLES[table].column_names
@@ -33,11 +75,7 @@ def _spec(df: DataFrame, table: str, keep_order: bool) -> DataFrame:
 
 def clean_countries(raw: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per upper-cased ISO code; the first row in feed order wins."""
-    parsed = raw.select(
-        FR,
-        clean_code("iso_code").alias("iso_code"),
-        clean_text("name").alias("country_name"),
-    )
+    parsed = clean_fields(raw, COUNTRY_FIELDS, keep=[FR])
     out = dedup_keep_first(require_keys(parsed, ["iso_code"]), ["iso_code"], FR)
     return _spec(out, "country", keep_order)
 
@@ -53,21 +91,7 @@ def _with_country_code(parsed: DataFrame, country: DataFrame) -> DataFrame:
 
 def parse_airports(raw: DataFrame, country: DataFrame) -> DataFrame:
     """Every airport feed row typed and stripped, with its looked-up ISO code."""
-    parsed = raw.select(
-        FR,
-        parse_whole("airport_id").alias("airport_id"),
-        clean_text("name").alias("airport_name"),
-        clean_text("city").alias("city"),
-        clean_text("country_name").alias("country_name"),
-        clean_code("iata_code").alias("iata_code"),
-        clean_code("icao_code").alias("icao_code"),
-        parse_decimal("latitude", 9, 6).alias("latitude"),
-        parse_decimal("longitude", 9, 6).alias("longitude"),
-        parse_whole("altitude", "int").alias("altitude"),
-        parse_decimal("timezone_offset", 4, 2).alias("timezone_offset"),
-        clean_code("dst").alias("dst"),
-        clean_text("tz_database_timezone").alias("tz_database_time_zone"),
-    )
+    parsed = clean_fields(raw, AIRPORT_FIELDS, keep=[FR])
     return _with_country_code(parsed, country)
 
 
@@ -89,17 +113,7 @@ def unmatched_airport_countries(parsed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- airlines
 
 def parse_airlines(raw: DataFrame, country: DataFrame) -> DataFrame:
-    parsed = raw.select(
-        FR,
-        parse_whole("airline_id").alias("airline_id"),
-        clean_text("name").alias("airline_name"),
-        clean_text("alias").alias("alias"),
-        clean_code("iata_code").alias("iata_code"),
-        clean_code("icao_code").alias("icao_code"),
-        clean_text("callsign").alias("callsign"),
-        clean_text("country_name").alias("country_name"),
-        clean_code("active").alias("active"),
-    )
+    parsed = clean_fields(raw, AIRLINE_FIELDS, keep=[FR])
     return _with_country_code(parsed, country)
 
 
@@ -120,12 +134,7 @@ def unmatched_airline_countries(parsed: DataFrame) -> DataFrame:
 
 def clean_planes(raw: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per upper-cased IATA type code (kept as text); first row wins."""
-    parsed = raw.select(
-        FR,
-        clean_code("iata_code").alias("plane_iata_code"),
-        clean_text("name").alias("plane_name"),
-        clean_code("icao_code").alias("plane_icao_code"),
-    )
+    parsed = clean_fields(raw, PLANE_FIELDS, keep=[FR])
     out = dedup_keep_first(require_keys(parsed, ["plane_iata_code"]), ["plane_iata_code"], FR)
     return _spec(out, "plane", keep_order)
 
@@ -134,18 +143,7 @@ def clean_planes(raw: DataFrame, keep_order: bool = False) -> DataFrame:
 
 def parse_routes(raw: DataFrame) -> DataFrame:
     """Every route feed row typed and stripped; codeshare kept as read."""
-    return raw.select(
-        FR,
-        clean_code("airline_code").alias("airline_code"),
-        parse_whole("airline_id").alias("airline_id"),
-        clean_code("source_airport_code").alias("source_airport_code"),
-        parse_whole("source_airport_id").alias("source_airport_id"),
-        clean_code("destination_airport_code").alias("destination_airport_code"),
-        parse_whole("destination_airport_id").alias("destination_airport_id"),
-        F.col("codeshare"),
-        parse_whole("stops", "int").alias("stops"),
-        clean_text("equipment").alias("equipment"),
-    )
+    return clean_fields(raw, ROUTE_FIELDS, keep=[FR])
 
 
 def flag_routes(parsed: DataFrame, airline: DataFrame, airport: DataFrame) -> DataFrame:

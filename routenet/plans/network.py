@@ -79,8 +79,13 @@ def build_from_feeds(feeds: dict[str, DataFrame]) -> Network:
     airport = materialize(C.clean_airports(airports_parsed))
     airline = materialize(C.clean_airlines(airlines_parsed))
     plane = materialize(C.clean_planes(feeds["plane_feed"]))
-    flagged = C.flag_routes(C.parse_routes(feeds["route_feed"]), airline, airport)
-    numbered = materialize(C.number_routes(C.distinct_routes(flagged)))
+    # The parsed, validated feed is the common input of the routes, the reject report and
+    # the codeshare profile, so it is parsed once and kept as typed columns.
+    flagged = materialize(C.flag_routes(C.parse_routes(feeds["route_feed"]), airline, airport), "parsed-routes")
+    # Range partitioning samples its input in a job of its own, so the distinct routes are
+    # written once first rather than aggregated twice.
+    distinct = materialize(C.distinct_routes(flagged), "distinct-routes")
+    numbered = materialize(C.number_routes(distinct), "routes")
     route = C.route_table(numbered)
     route_equipment = C.build_route_equipment(numbered, plane)
     return Network(

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routenet.functions.numeric import is_present, parse_decimal, parse_whole
 from routenet.functions.text import clean_text
+from routenet.operators.fields import clean_fields
 from routenet.plans import cleaning as C
 from routenet.plans.network import Network
 
@@ -25,35 +25,32 @@ def airport_type_profile(net: Network) -> DataFrame:
     return value_counts(net.feeds["airport_feed"].select("type"), "type")
 
 
-#: Numeric feed columns and the parser each uses when cleaned.
-NUMERIC_COLUMNS = [
-    ("airport_feed", "airport_id", lambda c: parse_whole(c)),
-    ("airport_feed", "latitude", lambda c: parse_decimal(c, 9, 6)),
-    ("airport_feed", "longitude", lambda c: parse_decimal(c, 9, 6)),
-    ("airport_feed", "altitude", lambda c: parse_whole(c, "int")),
-    ("airport_feed", "timezone_offset", lambda c: parse_decimal(c, 4, 2)),
-    ("airline_feed", "airline_id", lambda c: parse_whole(c)),
-    ("route_feed", "airline_id", lambda c: parse_whole(c)),
-    ("route_feed", "source_airport_id", lambda c: parse_whole(c)),
-    ("route_feed", "destination_airport_id", lambda c: parse_whole(c)),
-    ("route_feed", "stops", lambda c: parse_whole(c, "int")),
-]
+#: Numeric columns of each feed, with the cleaning rule each follows.
+NUMERIC_FIELDS = {
+    "airport_feed": [f for f in C.AIRPORT_FIELDS if f.kind in ("bigint", "int", "decimal")],
+    "airline_feed": [f for f in C.AIRLINE_FIELDS if f.kind in ("bigint", "int", "decimal")],
+    "route_feed": [f for f in C.ROUTE_FIELDS if f.kind in ("bigint", "int", "decimal")],
+}
 
 
 def coercion_failures(net: Network) -> DataFrame:
-    """Per numeric feed column: present values, and those that failed to parse."""
+    """Per numeric feed column: present values, and those that failed to parse.
+
+    One scan and one aggregate per feed; the columns are then stacked.
+    """
     frames = []
-    for feed in ("airport_feed", "airline_feed", "route_feed"):
-        cols = [(c, parse) for f, c, parse in NUMERIC_COLUMNS if f == feed]
+    for feed, fields in NUMERIC_FIELDS.items():
+        parsed = clean_fields(net.feeds[feed], fields, present=True)
         aggs = []
-        for c, parse in cols:
-            present = is_present(c)
-            aggs += [F.count_if(present).alias(f"{c}__p"), F.count_if(present & parse(c).isNull()).alias(f"{c}__f")]
-        counts = net.feeds[feed].agg(*aggs)
+        for f in fields:
+            present = F.col(f"{f.out}__present")
+            aggs += [F.count_if(present).alias(f"{f.out}__p"),
+                     F.count_if(present & F.col(f.out).isNull()).alias(f"{f.out}__f")]
+        counts = parsed.agg(*aggs)
         stacked = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__p").alias("present_values"),
-                     F.col(f"{c}__f").alias("failed_values"))
-            for c, _ in cols
+            F.struct(F.lit(f.source).alias("column_name"), F.col(f"{f.out}__p").alias("present_values"),
+                     F.col(f"{f.out}__f").alias("failed_values"))
+            for f in fields
         ])).alias("r")).select("r.*")
         frames.append(stacked.select(F.lit(feed).alias("feed"), "column_name", "present_values", "failed_values"))
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -28,15 +28,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and return a DataFrame reading it.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and return a reader of it.
 
     Used where a result must be computed exactly once (numbering, iterative graph
-    jobs) or where a long lineage would otherwise be recomputed by every consumer.
-    A reliable checkpoint survives the loss of the executors that computed it.
+    jobs) or where a long lineage would otherwise be recomputed by every consumer.  The
+    files live on the cluster's shared storage, so they survive the loss of the
+    executors that wrote them; unlike ``DataFrame.checkpoint`` the input is computed
+    once, later scans read only the columns they need, and the planner sees real sizes.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
