@@ -10,7 +10,7 @@ from routenet.plans.integrity import gate, row_counts
 from routenet.plans.network import Network
 from routenet.schema import REPORT_ORDER, REPORTS, TABLE_ORDER, TABLES
 from routenet.sources.csv_io import export_csv, load_csv
-from routenet.sources.publish import publish_tables, read_published
+from routenet.sources.publish import commit_version, discard_version, read_staged, stage_tables
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -26,17 +26,23 @@ def curated_outputs(net: Network) -> dict[str, DataFrame]:
 
 
 def build_network(spark: SparkSession, net: Network, dest: str) -> DataFrame:
-    """Check the six tables, then publish all ten outputs under ``dest`` at once.
+    """Stage all ten outputs under ``dest``, check the staged tables, then publish them at once.
 
-    Raises ``IntegrityError`` (and publishes nothing, leaving any earlier set in place)
-    when a key, not-null, width/range or reference check counts a violation.  Returns
-    one row per output with its row count, read back from the published files.
+    The checks read the staged files, so no table is computed twice.  When a key,
+    not-null, width/range or reference check counts a violation, the staged version is
+    removed, nothing is published (any earlier set stays current) and ``IntegrityError``
+    carries the counts.  Returns one row per output with its row count, from the files.
     """
     outputs = curated_outputs(net)
-    gate({n: outputs[n] for n in TABLE_ORDER})
-    publish_tables(spark, outputs, dest)
-    published = {n: read_published(spark, dest, n) for n in outputs}
-    return row_counts(published, label="name")
+    version = stage_tables(spark, outputs, dest)
+    staged = {n: read_staged(spark, dest, version, n) for n in outputs}
+    try:
+        gate({n: staged[n] for n in TABLE_ORDER})
+    except BaseException:
+        discard_version(spark, dest, version)
+        raise
+    commit_version(spark, dest, version)
+    return row_counts(staged, label="name")
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, schema, folder: str) -> DataFrame:

@@ -70,25 +70,47 @@ def read_published(spark: SparkSession, dest: str, name: str) -> DataFrame:
     return spark.read.parquet(published_path(spark, dest, name))
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> str:
-    """Write every table to a fresh version folder, then add the pointer naming it."""
+def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> str:
+    """Write every table into a fresh version folder under ``dest``; readers cannot see it yet."""
     base = dest.rstrip("/")
     version = f"v-{uuid.uuid4().hex}"
-    folder = f"{base}/{version}"
     try:
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            df.write.mode("errorifexists").parquet(f"{base}/{version}/{name}")
     except BaseException:
-        fs, hfolder, _ = _fs(spark, folder)
-        if fs.exists(hfolder):
-            fs.delete(hfolder, True)
+        discard_version(spark, dest, version)
         raise
-    # Write the pointer under a hidden name, then rename it to a name no reader has seen,
-    # so a reader never finds a half-written pointer.
+    return version
+
+
+def read_staged(spark: SparkSession, dest: str, version: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{dest.rstrip('/')}/{version}/{name}")
+
+
+def discard_version(spark: SparkSession, dest: str, version: str) -> None:
+    """Remove a version folder that this run staged and will not publish."""
+    fs, hfolder, _ = _fs(spark, f"{dest.rstrip('/')}/{version}")
+    if fs.exists(hfolder):
+        fs.delete(hfolder, True)
+
+
+def commit_version(spark: SparkSession, dest: str, version: str) -> None:
+    """Make a staged version the published one by adding a pointer to it.
+
+    The pointer is written under a hidden name, then renamed to a name no reader has
+    seen, so a reader never finds a half-written pointer.
+    """
+    base = dest.rstrip("/")
     pending = f"{base}/.pending_{uuid.uuid4().hex}"
     _write_text(spark, pending, version + "\n")
     fs, hpending, jvm = _fs(spark, pending)
     pointer = jvm.org.apache.hadoop.fs.Path(f"{base}/{POINTER_PREFIX}{time.time_ns():020d}_{uuid.uuid4().hex}")
     if not fs.rename(hpending, pointer):
         raise OSError(f"could not create pointer {pointer}")
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> str:
+    """Stage every table, then publish them together."""
+    version = stage_tables(spark, tables, dest)
+    commit_version(spark, dest, version)
     return version
