@@ -44,26 +44,42 @@ def lookup_code(
     return joined.drop("_lookup_name")
 
 
+#: Number of partitions over which rows with a NULL reference are spread.
+NULL_KEY_SPREAD = 4096
+
+
 def reference_flag(
-    df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str
+    df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str, salt: str | None = None
 ) -> DataFrame:
     """Add boolean ``flag``: ``col`` is not NULL and exists in ``parent``.
 
-    The parent is reduced to distinct non-NULL keys before the join, so the join never
-    fans out.  The join key is compared null-safely: a NULL child key still finds no
-    parent, but the optimizer infers no ``IS NOT NULL`` filter to push into the child's
-    parsing.
+    The parent is reduced to distinct non-NULL keys first, so the join never fans out.
+    Rows with a NULL key can never match, but as one join key they would all meet in a
+    single task; they are spread instead.  The join key is (value, is-NULL): a NULL value
+    is replaced by a salt from column ``salt`` (hashed into ``NULL_KEY_SPREAD`` values),
+    and the parent side always has is-NULL false, so salted rows find no parent.  With no
+    salt column the comparison is null-safe.  Neither form lets the optimizer infer an
+    ``IS NOT NULL`` filter to push into the child's parsing.
     """
     keys = (
         parent.select(F.col(parent_col).alias("_ref_key")).where(F.col("_ref_key").isNotNull())
-        .distinct().withColumn("_ref_hit", F.lit(True))
+        .distinct().withColumn("_ref_null", F.lit(False)).withColumn("_ref_hit", F.lit(True))
     )
-    joined = df.join(keys, df[col].eqNullSafe(keys["_ref_key"]), "left")
-    return joined.withColumn(flag, F.coalesce(F.col("_ref_hit"), F.lit(False))).drop("_ref_key", "_ref_hit")
+    if salt is None:
+        joined = df.join(keys, df[col].eqNullSafe(keys["_ref_key"]), "left")
+    else:
+        spread = F.pmod(F.xxhash64(F.col(salt)), F.lit(NULL_KEY_SPREAD))
+        value = F.coalesce(F.col(col), spread.cast(df.schema[col].dataType))
+        salted = df.withColumn("_ref_value", value).withColumn("_ref_isnull", F.col(col).isNull())
+        joined = salted.join(
+            keys, (salted["_ref_value"] == keys["_ref_key"]) & (salted["_ref_isnull"] == keys["_ref_null"]), "left"
+        ).drop("_ref_value", "_ref_isnull")
+    return joined.withColumn(flag, F.coalesce(F.col("_ref_hit"), F.lit(False))).drop(
+        "_ref_key", "_ref_null", "_ref_hit")
 
 
 def split_by_references(
-    df: DataFrame, refs: Sequence[tuple[str, DataFrame, str]], flag: str = "_valid"
+    df: DataFrame, refs: Sequence[tuple[str, DataFrame, str]], flag: str = "_valid", salt: str | None = None
 ) -> DataFrame:
     """Flag rows whose every reference ``(col, parent, parent_col)`` exists.
 
@@ -74,7 +90,7 @@ def split_by_references(
     out = df
     for i, (col, parent, parent_col) in enumerate(refs):
         name = f"_ref{i}"
-        out = reference_flag(out, col, parent, parent_col, name)
+        out = reference_flag(out, col, parent, parent_col, name, salt)
         names.append(name)
     cond = F.lit(True)
     for n in names:

@@ -156,6 +156,7 @@ def flag_routes(parsed: DataFrame, airline: DataFrame, airport: DataFrame) -> Da
             ("destination_airport_id", airport, "airport_id"),
         ],
         flag="valid",
+        salt=FR,
     )
 
 
