@@ -204,7 +204,7 @@ def one_stop_destinations(spark: SparkSession, feed_dir: str, start_iata: str |
 def one_stop_destinations_sql(spark: SparkSession, feed_dir: str, start_iata: str | None = None) -> DataFrame:
     """The same question through the registered SQL table function."""
     net = net_of(spark, feed_dir)
-    name = R.register_one_stop_function(spark, net)
+    name = R.register_one_stop_function(spark, net, view_prefix="routenet_")
     return spark.sql(f"SELECT * FROM {name}(:code)", args={"code": start_iata or default_start_code(net)})
 
 

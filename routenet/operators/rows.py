@@ -53,3 +53,8 @@ def empty_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(
         *[F.when(F.rtrim(F.col(c)) != "", F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns]
     )
+
+
+def first_n(df: DataFrame, n: int, order: str = "feed_row") -> DataFrame:
+    """The first ``n`` rows in feed order (a top-k on the order column, not a full sort)."""
+    return df.orderBy(F.asc(order)).limit(n)
