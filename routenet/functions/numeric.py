@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from routenet.functions.text import clean_text, col_of
+from routenet.functions.text import clean_text, col_of, strip_text
 
 #: Accepted shape of a number, after stripping.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -22,21 +22,36 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Exact intermediate type: holds every 64-bit integer and 18 decimal places.
 _EXACT = "decimal(38,18)"
 
-_INT_BOUNDS = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
+#: A decimal(38,18) rendered as text is whole when its fraction is all zeros.
+WHOLE_TEXT = r"^(-?[0-9]+)\.0+$"
+
+
+def exact_decimal(stripped: Column | str) -> Column:
+    """Stripped text as decimal(38,18); text that is not a number extracts as '' -> NULL."""
+    return F.regexp_extract(col_of(stripped), NUMBER_PATTERN, 0).try_cast(_EXACT)
+
+
+def whole_number(stripped: Column | str, dtype: str = "bigint") -> Column:
+    """Stripped text as a whole number of ``dtype`` (``bigint`` or ``int``), or NULL.
+
+    Plain integer text (nearly every value) casts directly; only when that fails does
+    the exact route run: number pattern, decimal(38,18), whole-value check on its text,
+    then a range-checked cast.  ``coalesce`` evaluates the exact route lazily, and each
+    step refers to the text once, so a filter pushed through it stays cheap.
+    """
+    s = col_of(stripped)
+    whole = F.regexp_extract(exact_decimal(s).cast("string"), WHOLE_TEXT, 1).try_cast(dtype)
+    return F.coalesce(s.try_cast(dtype), whole)
 
 
 def parse_exact(c: Column | str) -> Column:
-    """The stripped text as decimal(38,18), or NULL if it is not a number."""
-    s = clean_text(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(_EXACT))
+    """The text, stripped, as decimal(38,18), or NULL if it is not a number."""
+    return exact_decimal(strip_text(c))
 
 
 def parse_whole(c: Column | str, dtype: str = "bigint") -> Column:
     """A whole number of ``dtype`` (``bigint`` or ``int``); fractions and overflow are NULL."""
-    d = parse_exact(c)
-    lo, hi = _INT_BOUNDS[dtype]
-    ok = (d == F.floor(d)) & d.between(F.lit(lo), F.lit(hi))
-    return F.when(ok, d.cast(dtype))
+    return whole_number(strip_text(c), dtype)
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:

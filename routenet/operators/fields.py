@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routenet.functions.numeric import NUMBER_PATTERN
+from routenet.functions.numeric import exact_decimal, whole_number
 from routenet.functions.text import strip_text
 
 @dataclass(frozen=True)
@@ -32,22 +32,6 @@ class Field:
     scale: int = 0
 
 
-#: A decimal(38,18) rendered as text is whole when its fraction is all zeros.
-_WHOLE_TEXT = r"^(-?[0-9]+)\.0+$"
-
-
-def whole_number(stripped: F.Column, kind: str) -> F.Column:
-    """A stripped text as a whole number of ``kind``, or NULL.
-
-    Plain integer text (nearly every value) casts directly; only when that fails does
-    the exact route run: number pattern, decimal(38,18), whole-value check by its text,
-    then a range-checked cast.  ``coalesce`` evaluates the exact route lazily.
-    """
-    exact = F.regexp_extract(stripped, NUMBER_PATTERN, 0).try_cast("decimal(38,18)")
-    whole = F.regexp_extract(exact.cast("string"), _WHOLE_TEXT, 1).try_cast(kind)
-    return F.coalesce(stripped.try_cast(kind), whole)
-
-
 def clean_fields(df: DataFrame, fields: list[Field], keep: list[str] = (), present: bool = False) -> DataFrame:
     """Project ``keep`` columns plus one cleaned column per field.
 
@@ -77,7 +61,7 @@ def clean_fields(df: DataFrame, fields: list[Field], keep: list[str] = (), prese
         elif f.kind in ("bigint", "int"):
             s2_cols.append(whole_number(s, f.kind).alias(f"__v_{f.out}"))
         else:
-            s2_cols.append(F.regexp_extract(s, NUMBER_PATTERN, 0).try_cast("decimal(38,18)").alias(f"__v_{f.out}"))
+            s2_cols.append(exact_decimal(s).alias(f"__v_{f.out}"))
         if present:
             s2_cols.append(F.coalesce(s != "", F.lit(False)).alias(f"{f.out}__present"))
     s2 = s1.select(*s2_cols)
