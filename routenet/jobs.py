@@ -32,6 +32,7 @@ UNKNOWN_CODE = "0Z0"
 
 
 def net_of(spark: SparkSession, feed_dir: str) -> Network:
+    """The curated network of ``feed_dir`` (built once per Spark application)."""
     return load_network(spark, feed_dir)
 
 
@@ -57,42 +58,52 @@ def build_network(spark: SparkSession, feed_dir: str, dest: str | None = None) -
 
 
 def clean_countries(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Country table: one row per upper-cased ISO code, the first feed row winning; code NA is kept."""
     return net_of(spark, feed_dir).country
 
 
 def clean_airports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Airport table: typed, stripped rows, ISO code looked up by exact country name, one row per id."""
     return net_of(spark, feed_dir).airport
 
 
 def clean_airlines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Airline table: typed, stripped rows, ISO code looked up by exact country name, one row per id."""
     return net_of(spark, feed_dir).airline
 
 
 def clean_planes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Aircraft type table: one row per upper-cased IATA type code (kept as text), first row winning."""
     return net_of(spark, feed_dir).plane
 
 
 def clean_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Route table: valid routes deduplicated on their identity and numbered 1..n in feed order."""
     return net_of(spark, feed_dir).route
 
 
 def build_route_equipment(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Bridge table: each numbered route with every known aircraft type in its equipment text."""
     return net_of(spark, feed_dir).route_equipment
 
 
 def unmatched_airport_countries(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reject report: distinct airport rows whose country name matched no country."""
     return net_of(spark, feed_dir).reports()["unmatched_airport_countries"]
 
 
 def unmatched_airline_countries(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reject report: distinct airline rows whose country name matched no country."""
     return net_of(spark, feed_dir).reports()["unmatched_airline_countries"]
 
 
 def rejected_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reject report: every route feed row with a missing or unknown airline or airport."""
     return net_of(spark, feed_dir).reports()["rejected_routes"]
 
 
 def unmatched_equipment_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reject report: equipment codes of numbered routes that name no known aircraft type."""
     return net_of(spark, feed_dir).reports()["unmatched_equipment_codes"]
 
 
@@ -102,6 +113,7 @@ def read_route_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def clean_countries_pandas_preset(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Country table read with the pandas-compatible null tokens, so words such as NA are missing."""
     return C.clean_countries(read_feed(spark, feed_dir, "country_feed", PANDAS_NULL_TOKENS))
 
 
@@ -115,88 +127,110 @@ def csv_round_trip(spark: SparkSession, feed_dir: str, folder: str | None = None
 # ---------------------------------------------------------------- checks and profiles
 
 def _tables(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
+    """The six curated tables by name."""
     return net_of(spark, feed_dir).tables()
 
 
 def check_unique(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Pre-publish check: repeated values of each key and unique constraint (seven rows)."""
     return V.check_unique(_tables(spark, feed_dir))
 
 
 def check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Pre-publish check: NULLs in each required column (eleven rows)."""
     return V.check_not_null(_tables(spark, feed_dir))
 
 
 def check_types(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Pre-publish check: values too long or out of range for the published schema (25 rules)."""
     return V.check_types(_tables(spark, feed_dir))
 
 
 def check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Pre-publish check: child rows whose non-NULL key has no parent (seven references)."""
     return V.check_foreign_keys(_tables(spark, feed_dir))
 
 
 def foreign_key_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reconciliation: distinct missing keys for six relationships of the clean tables."""
     return V.foreign_key_report(_tables(spark, feed_dir))
 
 
 def table_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reconciliation: row counts of the five feeds, six tables and four reject reports."""
     return V.table_row_counts(net_of(spark, feed_dir))
 
 
 def multi_equipment_example(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Spot check: bridge rows of the first numbered route whose equipment text holds a space."""
     return V.multi_equipment_example(net_of(spark, feed_dir))
 
 
 def airport_type_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Profile: raw airport type values with their frequencies, NULL included, most frequent first."""
     return P.airport_type_profile(net_of(spark, feed_dir))
 
 
 def coercion_failures(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Profile: per numeric feed column, values present and values that failed to parse."""
     return P.coercion_failures(net_of(spark, feed_dir))
 
 
 def repeated_feed_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Review list: feed keys on several rows, the row cleaning keeps, and whether copies differ."""
     return P.repeated_feed_keys(net_of(spark, feed_dir))
 
 
 def unmatched_country_names(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Curation list: country names matching no country, with airport and airline row counts."""
     return P.unmatched_country_names(net_of(spark, feed_dir))
 
 
 # ---------------------------------------------------------------- network questions
 
 def country_aviation_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top 20 countries by airports, then active airlines; countries with none are kept."""
     return Q.country_aviation_ranking(net_of(spark, feed_dir))
 
 
 def country_aviation_ranking_joined(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The country ranking by the join-first formulation; equal to country_aviation_ranking."""
     return Q.country_aviation_ranking_joined(net_of(spark, feed_dir))
 
 
 def busiest_airports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top 20 airports by departures plus arrivals, with codes, city and country."""
     return Q.busiest_airports(net_of(spark, feed_dir))
 
 
 def international_route_share(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top 20 source countries by international departures, with domestic counts and the share."""
     return Q.international_route_share(net_of(spark, feed_dir))
 
 
 def country_pair_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top 30 directed pairs of different countries by routes, with airlines and airport pairs."""
     return Q.country_pair_routes(net_of(spark, feed_dir))
 
 
 def country_pair_routes_staged(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The country-pair ranking aggregated on codes first and named last; equal to country_pair_routes."""
     return Q.country_pair_routes_staged(net_of(spark, feed_dir))
 
 
 def airline_country_reach(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top 20 airlines by countries touched at either route end, grouped by name, code, flag and total."""
     return Q.airline_country_reach(net_of(spark, feed_dir))
 
 
 def route_listing(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sample listing: first 10 routes by airline name with both ends' codes and cities."""
     return Q.route_listing(net_of(spark, feed_dir))
 
 
 def one_stop_destinations(spark: SparkSession, feed_dir: str, start_iata: str | None = None) -> DataFrame:
+    """Top 50 airports reachable with exactly one connection but not directly from one start
+    code (default: airport 1's code), with the number of possible stopovers."""
     net = net_of(spark, feed_dir)
     return R.one_stop_destinations(net, start_iata or default_start_code(net))
 
@@ -209,104 +243,128 @@ def one_stop_destinations_sql(spark: SparkSession, feed_dir: str, start_iata: st
 
 
 def one_stop_destinations_multi(spark: SparkSession, feed_dir: str, start_iata: str | None = None) -> DataFrame:
+    """One-stop destinations from every airport bearing the code, direct sets pooled; NULL-safe."""
     net = net_of(spark, feed_dir)
     return R.one_stop_destinations_multi(net, start_iata or default_start_code(net))
 
 
 def one_stop_destinations_batch(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One-stop destinations for the codes of airports 1 to 12 and one unknown code, top 50 each."""
     net = net_of(spark, feed_dir)
     return R.one_stop_destinations_batch(net, hub_start_codes(net))
 
 
 def reachable_within_k_stops(spark: SparkSession, feed_dir: str, start_iata: str | None = None,
                              max_legs: int = 3) -> DataFrame:
+    """Every airport reachable from the start code within ``max_legs`` legs, with the fewest legs."""
     net = net_of(spark, feed_dir)
     return R.reachable_within_k_stops(net, start_iata or default_start_code(net), max_legs)
 
 
 def one_stop_reach_all(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per departing airport: distinct direct destinations and exact one-connection reach."""
     return R.one_stop_reach_all(net_of(spark, feed_dir))
 
 
 def approx_one_stop_reach_all(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per departing airport: direct destinations and a sketch-based estimate of one-connection reach."""
     return R.approx_one_stop_reach_all(net_of(spark, feed_dir))
 
 
 def transfer_connectivity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per airport: inbound and outbound neighbours and the origin-destination pairs it connects."""
     return R.transfer_connectivity(net_of(spark, feed_dir))
 
 
 def airport_components(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each airport's weakly connected component, named by its smallest airport id."""
     return G.airport_components(net_of(spark, feed_dir))
 
 
 def strongly_connected_airports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each airport's strongly connected component, named by its smallest airport id."""
     return G.strongly_connected_airports(net_of(spark, feed_dir))
 
 
 def airport_rank(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Random-surfer rank (damping 0.85) of every airport over routes weighted by their row counts."""
     return G.airport_rank(net_of(spark, feed_dir))
 
 
 # ---------------------------------------------------------------- full traffic tables
 
 def airport_degrees(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per airport, zeros kept: departures, arrivals, total and distinct neighbours in each direction."""
     return T.airport_degrees(net_of(spark, feed_dir))
 
 
 def country_pair_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every ordered pair of ISO codes with routes, domestic included: routes, airlines, airport pairs."""
     return Q.country_pair_matrix(net_of(spark, feed_dir))
 
 
 def airline_reach_by_id(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per airline id with routes: route rows, distinct countries and distinct airports served."""
     return T.airline_reach_by_id(net_of(spark, feed_dir))
 
 
 def top_airports_per_country(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Within each country, the five airports with the most routes (zero-route airports included)."""
     return T.top_airports_per_country(net_of(spark, feed_dir))
 
 
 def airline_hub_airports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per airline: the departure airport it uses most (ties to the smaller id) and its share."""
     return T.airline_hub_airports(net_of(spark, feed_dir))
 
 
 def route_competition(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per served directed airport pair: distinct airlines and route rows."""
     return T.route_competition(net_of(spark, feed_dir))
 
 
 def one_way_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Directed airport pairs served one way only, with their route rows."""
     return T.one_way_routes(net_of(spark, feed_dir))
 
 
 def equipment_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per aircraft type, zeros kept: routes and airlines that list it as equipment."""
     return T.equipment_usage(net_of(spark, feed_dir))
 
 
 def airline_fleet_diversity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per airline: distinct known aircraft types used, and routes with no known type."""
     return T.airline_fleet_diversity(net_of(spark, feed_dir))
 
 
 def isolated_airports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Clean airports that no clean route touches at either end."""
     return T.isolated_airports(net_of(spark, feed_dir))
 
 
 def inactive_airlines_with_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Airlines not flagged active (N, NULL or other) that still have routes, with counts."""
     return T.inactive_airlines_with_routes(net_of(spark, feed_dir))
 
 
 def codeshare_share(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per airline: share of its valid feed rows (before dedup) marked as codeshare."""
     return T.codeshare_share(net_of(spark, feed_dir))
 
 
 def country_connectivity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per country, zeros kept: domestic routes, international departures, countries and airports."""
     return T.country_connectivity(net_of(spark, feed_dir))
 
 
 def self_loop_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Data-quality list: clean routes that start and end at the same airport."""
     return T.self_loop_routes(net_of(spark, feed_dir))
 
 
 def shared_airport_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """IATA codes held by two or more clean airports, with their smallest and largest ids."""
     return T.shared_airport_codes(net_of(spark, feed_dir))
 
 
@@ -329,18 +387,21 @@ def _stream_tables(spark: SparkSession, feed_dir: str):
 
 
 def stream_clean_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Streaming route cleaning, run over the feed: one row per route identity with its first feed row."""
     from routenet.streaming.routes import read_clean_routes
 
     return read_clean_routes(spark, _stream_tables(spark, feed_dir))
 
 
 def stream_route_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Streaming side output: every rejected route feed row, by feed row."""
     from routenet.streaming.routes import read_quarantine
 
     return read_quarantine(spark, _stream_tables(spark, feed_dir))
 
 
 def stream_airport_traffic(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Streaming running counts: departures and arrivals per airport over the deduplicated stream."""
     from routenet.streaming.routes import read_traffic
 
     return read_traffic(spark, _stream_tables(spark, feed_dir))

@@ -15,7 +15,8 @@ from routenet.session import materialize
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Equality of two duplicate-free edge sets: equal sizes and one inclusion."""
+    return a.count() == b.count() and a.join(b, a.columns, "left_anti").isEmpty()
 
 
 # ---------------------------------------------------------------- weak components
@@ -175,7 +176,7 @@ def page_rank(
     vertices: DataFrame,
     weighted_edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_rounds: int = 500,
 ) -> DataFrame:
     """Stationary random-surfer rank with weights and dangling mass spread evenly.
