@@ -8,7 +8,7 @@ reads short, stable lineage.  Networks are remembered per session and feed folde
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,19 @@ class Network:
     country_ordered: DataFrame
     #: The country table, hinted for broadcast after its size was checked.
     country_dim: DataFrame
+    #: Derived tables built on first use and then shared (see :meth:`shared`).
+    _shared: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def shared(self, name: str, build) -> DataFrame:
+        """Materialise ``build(self)`` once under ``name`` and reuse it afterwards."""
+        if name not in self._shared:
+            self._shared[name] = materialize(build(self), name)
+        return self._shared[name]
+
+    def edges(self) -> DataFrame:
+        """Distinct directed (src, dst) airport pairs of the routes, materialised once."""
+        return self.shared("edges", lambda n: n.route.select(
+            F.col("source_airport_id").alias("src"), F.col("destination_airport_id").alias("dst")).distinct())
 
     def tables(self) -> dict[str, DataFrame]:
         return {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def test_gate_blocks_publishing_and_keeps_earlier_set(spark, net):
     assert counts["route"] == 8 and counts["country"] == 4 and len(counts) == 10
     first = current_version(spark, dest)
     bad = planted(spark, net)
-    broken = type(net)(**{**net.__dict__, "country": bad["country"], "route": bad["route"]})
+    broken = replace(net, country=bad["country"], route=bad["route"])
     with pytest.raises(V.IntegrityError):
         build_network(spark, broken, dest)
     assert current_version(spark, dest) == first
