@@ -10,7 +10,7 @@ from routenet.plans.integrity import gate, row_counts
 from routenet.plans.network import Network
 from routenet.schema import REPORT_ORDER, REPORTS, TABLE_ORDER, TABLES
 from routenet.sources.csv_io import export_csv, load_csv
-from routenet.sources.publish import commit_version, discard_version, read_staged, stage_tables
+from routenet.sources.publish import commit_version, read_staged, stage_tables
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -30,17 +30,14 @@ def build_network(spark: SparkSession, net: Network, dest: str) -> DataFrame:
 
     The checks read the staged files, so no table is computed twice.  When a key,
     not-null, width/range or reference check counts a violation, the staged version is
-    removed, nothing is published (any earlier set stays current) and ``IntegrityError``
-    carries the counts.  Returns one row per output with its row count, from the files.
+    never committed: nothing is published, any earlier set stays current, and
+    ``IntegrityError`` carries the counts.  Returns one row per output with its row
+    count, from the files.
     """
     outputs = curated_outputs(net)
     version = stage_tables(spark, outputs, dest)
     staged = {n: read_staged(spark, dest, version, n) for n in outputs}
-    try:
-        gate({n: staged[n] for n in TABLE_ORDER})
-    except BaseException:
-        discard_version(spark, dest, version)
-        raise
+    gate({n: staged[n] for n in TABLE_ORDER})
     commit_version(spark, dest, version)
     return row_counts(staged, label="name")
 

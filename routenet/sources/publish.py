@@ -1,11 +1,12 @@
 """All-or-nothing publishing of a set of Parquet tables.
 
 Parquet has no multi-table transaction.  Each publication writes every table into a new
-version folder ``<dest>/v-<id>/<name>``; only when all writes succeeded is a new pointer
-file ``<dest>/_PUBLISHED_<time>_<id>`` created, naming that folder.  Creating a file is
-atomic on every file system, and readers follow the newest pointer, so they see either
-the previous set or the new one, never a mix.  A failed publication removes only the version folder it created itself.
-File operations go through Hadoop's FileSystem API, so any cluster file system works.
+version folder ``<dest>/v-<id>/<name>``.  Only when all of them are written (and, in the
+build job, checked) is one row ``(published_at_ns, version)`` appended to the pointer
+table ``<dest>/pointers``; Spark's output commit makes that row appear whole or not at
+all.  Readers follow the newest pointer row, so they see either the previous set or the
+new one, never a mix.  A version that is never committed stays unreferenced, and
+nothing is ever overwritten, so a rerun after a stop or failure is safe.
 """
 
 from __future__ import annotations
@@ -13,57 +14,32 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-POINTER_PREFIX = "_PUBLISHED_"
+POINTERS = "pointers"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath, jvm
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath, _ = _fs(spark, path)
-    stream = fs.create(hpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line).strip()
-    finally:
-        stream.close()
+def _base(dest: str) -> str:
+    return dest.rstrip("/")
 
 
 def current_version(spark: SparkSession, dest: str) -> str | None:
     """The version folder name currently published under ``dest``, if any."""
-    fs, hpath, _ = _fs(spark, dest.rstrip("/"))
-    if not fs.exists(hpath):
-        return None
-    names = [str(st.getPath().getName()) for st in fs.listStatus(hpath)]
-    pointers = sorted(n for n in names if n.startswith(POINTER_PREFIX))
-    if not pointers:
+    try:
+        pointers = spark.read.parquet(f"{_base(dest)}/{POINTERS}")
+    except AnalysisException:
         return None
-    return _read_text(spark, f"{dest.rstrip('/')}/{pointers[-1]}")
+    row = pointers.orderBy(F.desc("published_at_ns"), F.desc("version")).select("version").first()
+    return row.version if row else None
 
 
 def published_path(spark: SparkSession, dest: str, name: str) -> str:
     version = current_version(spark, dest)
     if version is None:
         raise FileNotFoundError(f"nothing published under {dest}")
-    return f"{dest.rstrip('/')}/{version}/{name}"
+    return f"{_base(dest)}/{version}/{name}"
 
 
 def read_published(spark: SparkSession, dest: str, name: str) -> DataFrame:
@@ -72,41 +48,20 @@ def read_published(spark: SparkSession, dest: str, name: str) -> DataFrame:
 
 def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> str:
     """Write every table into a fresh version folder under ``dest``; readers cannot see it yet."""
-    base = dest.rstrip("/")
     version = f"v-{uuid.uuid4().hex}"
-    try:
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{base}/{version}/{name}")
-    except BaseException:
-        discard_version(spark, dest, version)
-        raise
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{_base(dest)}/{version}/{name}")
     return version
 
 
 def read_staged(spark: SparkSession, dest: str, version: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{dest.rstrip('/')}/{version}/{name}")
-
-
-def discard_version(spark: SparkSession, dest: str, version: str) -> None:
-    """Remove a version folder that this run staged and will not publish."""
-    fs, hfolder, _ = _fs(spark, f"{dest.rstrip('/')}/{version}")
-    if fs.exists(hfolder):
-        fs.delete(hfolder, True)
+    return spark.read.parquet(f"{_base(dest)}/{version}/{name}")
 
 
 def commit_version(spark: SparkSession, dest: str, version: str) -> None:
-    """Make a staged version the published one by adding a pointer to it.
-
-    The pointer is written under a hidden name, then renamed to a name no reader has
-    seen, so a reader never finds a half-written pointer.
-    """
-    base = dest.rstrip("/")
-    pending = f"{base}/.pending_{uuid.uuid4().hex}"
-    _write_text(spark, pending, version + "\n")
-    fs, hpending, jvm = _fs(spark, pending)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{base}/{POINTER_PREFIX}{time.time_ns():020d}_{uuid.uuid4().hex}")
-    if not fs.rename(hpending, pointer):
-        raise OSError(f"could not create pointer {pointer}")
+    """Make a staged version the published one by appending its pointer row."""
+    row = spark.createDataFrame([(time.time_ns(), version)], "published_at_ns long, version string")
+    row.coalesce(1).write.mode("append").parquet(f"{_base(dest)}/{POINTERS}")
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> str:

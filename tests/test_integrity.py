@@ -66,7 +66,7 @@ def test_gate_blocks_publishing_and_keeps_earlier_set(spark, net):
     with pytest.raises(V.IntegrityError):
         build_network(spark, broken, dest)
     assert current_version(spark, dest) == first
-    assert len([n for n in os.listdir(dest) if n.startswith('v-')]) == 1
+    assert spark.read.parquet(os.path.join(dest, "pointers")).count() == 1
     assert read_published(spark, dest, "route").count() == 8
 
 

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
 import inspect
+import io
 
 import pytest
 
 from routenet import jobs
 
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 #: Jobs that run their own loops or streams before returning a plan of stored results.
@@ -25,14 +34,14 @@ def job_names():
 @pytest.mark.parametrize("name", [n for n in job_names() if n not in STAGED])
 def test_plan_has_no_python_or_cartesian_steps(spark, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df)
     for op in FORBIDDEN:
         assert op not in plan, f"{name} uses {op}"
 
 
 def test_scan_prunes_columns(spark, sf0001):
     df = jobs.read_route_feed(spark, sf0001).select("feed_row", "stops")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df)
     assert "ReadSchema: struct<feed_row:bigint,stops:string>" in plan
 
 
