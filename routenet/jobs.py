@@ -53,7 +53,9 @@ def hub_start_codes(net: Network) -> DataFrame:
 # ---------------------------------------------------------------- cleaning and load
 
 def build_network(spark: SparkSession, feed_dir: str, dest: str | None = None) -> DataFrame:
-    """Clean, check and publish; ``dest`` defaults to a fresh folder in the checkpoint area."""
+    """Whole cleaning and load job: clean the five feeds, check the six tables, publish all ten
+    outputs together under ``dest`` or nothing; one row per output with its row count.
+    ``dest`` defaults to a fresh folder in the checkpoint area."""
     return B.build_network(spark, net_of(spark, feed_dir), dest or scratch_path(spark, "published"))
 
 
