@@ -1,7 +1,7 @@
 """Iterative graph algorithms on vertex and edge DataFrames.
 
 Each algorithm is a driver loop over rounds; every round is a handful of joins and
-grouped aggregates whose result is checkpointed, so lineage stays one round deep and a
+grouped aggregates whose result is materialised, so lineage stays one round deep and a
 lost executor costs at most one round.  Only convergence counts come back to the driver.
 Vertices are a DataFrame with column ``id``; edges have ``src`` and ``dst``.
 """

@@ -3,7 +3,7 @@
 A global ``row_number()`` would pull every row into one task.  Instead the rows are
 range-partitioned on the order column and sorted within each partition; each row's
 position inside its partition comes from ``monotonically_increasing_id`` (partition index
-in the high bits, position in the low bits).  The result is checkpointed once so that
+in the high bits, position in the low bits).  The result is materialised once so that
 the per-partition counts and the rows themselves come from the same partitioning.  The
 running offsets are one row per partition, so broadcasting them is bounded by the
 partition count, not by the data.
