@@ -9,6 +9,7 @@ import io
 import pytest
 
 from routenet import jobs
+from routenet.plans import reachability
 
 def plan_text(df) -> str:
     out = io.StringIO()
@@ -45,11 +46,16 @@ def test_scan_prunes_columns(spark, sf0001):
     assert "ReadSchema: struct<feed_row:bigint,stops:string>" in plan
 
 
-def test_approximate_reach_bounds(spark, sf001):
+@pytest.mark.parametrize("sketch", [False, True])
+def test_approximate_reach_bounds(spark, sf001, sketch):
     exact = {r.airport_id: (r.direct_destinations, r.one_stop_destinations)
              for r in jobs.one_stop_reach_all(spark, sf001).collect()}
-    approx = {r.airport_id: (r.direct_destinations, r.one_stop_estimate)
-              for r in jobs.approx_one_stop_reach_all(spark, sf001).collect()}
+    if sketch:
+        # Force the sketch path, which the job takes only on large networks.
+        rows = reachability.approx_one_stop_reach_all(jobs.net_of(spark, sf001), exact_below_airports=0).collect()
+    else:
+        rows = jobs.approx_one_stop_reach_all(spark, sf001).collect()
+    approx = {r.airport_id: (r.direct_destinations, r.one_stop_estimate) for r in rows}
     assert set(approx) == set(exact)
     within5 = 0
     for a, (direct, n) in exact.items():
