@@ -81,12 +81,17 @@ class StreamTables:
         return f"{self.root}/_checkpoint"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, or an empty one before the first batch has written it."""
+def _read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None before the first batch has written it."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    existing = _read_existing(spark, path, schema)
+    return existing if existing is not None else spark.createDataFrame([], schema)
 
 
 def _replace_buckets(df: DataFrame, path: str, partition: str) -> None:
@@ -126,21 +131,28 @@ class RouteStreamCleaner:
         return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
 
     def _merge_routes(self, spark: SparkSession, flagged: DataFrame, batch_id: int) -> DataFrame:
+        valid = flagged.where(F.col("valid"))
         new = (
-            flagged.where(F.col("valid")).groupBy(*ROUTE_IDENTITY)
+            valid.groupBy(*ROUTE_IDENTITY)
             .agg(F.min("feed_row").alias("first_feed_row"))
             .withColumn("first_batch", F.lit(batch_id).cast("bigint"))
             .withColumn("bucket", self._bucket(*ROUTE_IDENTITY))
         )
-        new = materialize(new)
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        # At most ``buckets`` values come back to the driver.
+        touched = [r.bucket for r in valid.select(self._bucket(*ROUTE_IDENTITY).alias("bucket")).distinct().collect()]
         if not touched:
             return new
-        old = _read_or_empty(spark, self.tables.routes, _ROUTE_SCHEMA).where(F.col("bucket").isin(touched))
+        columns = [f.name for f in _ROUTE_SCHEMA.fields]
+        existing = _read_existing(spark, self.tables.routes, _ROUTE_SCHEMA)
+        if existing is None:
+            # First batch: its identities are the whole table; write them, then read back.
+            _replace_buckets(new.select(*columns), self.tables.routes, "bucket")
+            return spark.read.schema(_ROUTE_SCHEMA).parquet(self.tables.routes)
+        old = existing.where(F.col("bucket").isin(touched))
         merged = old.unionByName(new).groupBy(*ROUTE_IDENTITY, "bucket").agg(
             F.min("first_feed_row").alias("first_feed_row"), F.min("first_batch").alias("first_batch"))
-        merged = materialize(merged)
-        _replace_buckets(merged.select(*[f.name for f in _ROUTE_SCHEMA.fields]), self.tables.routes, "bucket")
+        merged = materialize(merged.select(*columns))
+        _replace_buckets(merged, self.tables.routes, "bucket")
         return merged
 
     def _merge_traffic(self, spark: SparkSession, merged: DataFrame, batch_id: int) -> None:
@@ -149,10 +161,11 @@ class RouteStreamCleaner:
             F.struct(F.col("source_airport_id").alias("airport_id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
             F.struct(F.col("destination_airport_id").alias("airport_id"), F.lit(0).alias("o"), F.lit(1).alias("i")),
         )).alias("e")).select("e.*")
-        delta = materialize(ends.groupBy("airport_id").agg(
+        airport_bucket = F.pmod(F.col("airport_id"), F.lit(self.buckets)).cast("int")
+        delta = ends.groupBy("airport_id").agg(
             F.sum("o").cast("bigint").alias("d_out"), F.sum("i").cast("bigint").alias("d_in")
-        ).withColumn("bucket", F.pmod(F.col("airport_id"), F.lit(self.buckets)).cast("int")))
-        touched = [r.bucket for r in delta.select("bucket").distinct().collect()]
+        ).withColumn("bucket", airport_bucket)
+        touched = [r.bucket for r in ends.select(airport_bucket.alias("bucket")).distinct().collect()]
         if not touched:
             return
         old = _read_or_empty(spark, self.tables.traffic, _TRAFFIC_SCHEMA).where(F.col("bucket").isin(touched))
