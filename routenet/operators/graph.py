@@ -105,10 +105,10 @@ def strong_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1
             e.join(done.select(F.col("id").alias("src")), "src", "left_anti")
             .join(done.select(F.col("id").alias("dst")), "dst", "left_anti")
         )
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.select("id", "component")
+    out = vertices.sparkSession.createDataFrame([], "id long, component long")
+    for f in found:
+        out = out.unionByName(f.select("id", "component"))
+    return out
 
 
 def _trim(v: DataFrame, e: DataFrame, passes: int = 4):

@@ -84,3 +84,12 @@ def test_page_rank_fixed_point(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for i in ids:
         assert abs(got[i] - rank[i]) / rank[i] < 1e-3
+
+
+def test_empty_graph(spark):
+    v = spark.createDataFrame([], "id long")
+    e = spark.createDataFrame([], "src long, dst long")
+    assert weak_components(v, e).count() == 0
+    assert strong_components(v, e).count() == 0
+    w = spark.createDataFrame([], "src long, dst long, weight long")
+    assert page_rank(v, w).count() == 0
