@@ -22,3 +22,19 @@ def test_numbering_and_bridge_independent_of_partitions(spark, sf0001, partition
         spark.conf.set("spark.sql.shuffle.partitions", old)
     ids = sorted(r[0] for r in want_routes)
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_network_without_routes(spark):
+    from feeds import feed, six_airport_feeds
+    from routenet.plans import rankings as Q
+    from routenet.plans import reachability as R
+    from routenet.plans import traffic as T
+
+    feeds = six_airport_feeds(spark)
+    feeds["route_feed"] = feed(spark, "route_feed", [])
+    net = build_from_feeds(feeds)
+    assert net.route.count() == 0 and net.route_equipment.count() == 0
+    assert [r.total_routes for r in Q.busiest_airports(net).collect()] == [0] * 6
+    assert R.one_stop_destinations(net, "ONE").count() == 0
+    assert R.one_stop_reach_all(net).count() == 0
+    assert T.isolated_airports(net).count() == 6
