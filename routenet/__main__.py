@@ -18,6 +18,7 @@ def query_names() -> list[str]:
         n for n, f in inspect.getmembers(jobs, inspect.isfunction)
         if f.__module__ == "routenet.jobs" and not n.startswith("_") and n != "net_of"
         and list(inspect.signature(f).parameters)[:2] == ["spark", "feed_dir"]
+        and all(p.default is not p.empty for p in list(inspect.signature(f).parameters.values())[2:])
     )
 
 

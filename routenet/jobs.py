@@ -3,9 +3,8 @@
 ``feed_dir`` holds the five feed tables (``country_feed.parquet`` ... ``route_feed.parquet``).
 The curated network of a folder is built once per Spark application and shared by all
 jobs (see :func:`routenet.plans.network.load_network`).  Parameters that the questions
-need (a start code, a list of codes, k) are taken from the network itself where a job
-has no caller-supplied value: the start is the code of airport 1, and the batch uses the
-codes of airports 1 to 12 plus one code that no airport bears.
+need have defaults where one is natural (k, and the start code, which defaults to the
+code of airport 1); the batch job takes its list of start codes from the caller.
 """
 
 from __future__ import annotations
@@ -27,27 +26,15 @@ from routenet.schema import FEED_COLUMNS, TABLES
 from routenet.session import scratch_path
 from routenet.sources.feeds import read_feed
 
-#: A start code used by the batch job that no airport can bear (codes are letters).
-UNKNOWN_CODE = "0Z0"
-
-
 def net_of(spark: SparkSession, feed_dir: str) -> Network:
     """The curated network of ``feed_dir`` (built once per Spark application)."""
     return load_network(spark, feed_dir)
 
 
-def default_start_code(net: Network) -> str:
-    """The IATA code of airport 1 (a small lookup on the clean airport table)."""
+def default_start_code(net: Network) -> str | None:
+    """The IATA code of airport 1 (a small lookup on the clean airport table), if it has one."""
     row = net.airport.where(F.col("airport_id") == 1).select("iata_code").first()
-    return row.iata_code if row and row.iata_code else UNKNOWN_CODE
-
-
-def hub_start_codes(net: Network) -> DataFrame:
-    """Codes of airports 1 to 12, plus one unknown code, as a DataFrame."""
-    spark = net.airport.sparkSession
-    hubs = net.airport.where(F.col("airport_id").between(1, 12) & F.col("iata_code").isNotNull()).select(
-        F.col("iata_code").alias("code"))
-    return hubs.unionByName(spark.createDataFrame([(UNKNOWN_CODE,)], "code string"))
+    return row.iata_code if row else None
 
 
 # ---------------------------------------------------------------- cleaning and load
@@ -241,7 +228,7 @@ def one_stop_destinations_sql(spark: SparkSession, feed_dir: str, start_iata: st
     """The same question through the registered SQL table function."""
     net = net_of(spark, feed_dir)
     name = R.register_one_stop_function(spark, net, view_prefix="routenet_")
-    return spark.sql(f"SELECT * FROM {name}(:code)", args={"code": start_iata or default_start_code(net)})
+    return spark.sql(f"SELECT * FROM {name}(:code)", args={"code": start_iata or default_start_code(net) or ""})
 
 
 def one_stop_destinations_multi(spark: SparkSession, feed_dir: str, start_iata: str | None = None) -> DataFrame:
@@ -250,10 +237,10 @@ def one_stop_destinations_multi(spark: SparkSession, feed_dir: str, start_iata:
     return R.one_stop_destinations_multi(net, start_iata or default_start_code(net))
 
 
-def one_stop_destinations_batch(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """One-stop destinations for the codes of airports 1 to 12 and one unknown code, top 50 each."""
-    net = net_of(spark, feed_dir)
-    return R.one_stop_destinations_batch(net, hub_start_codes(net))
+def one_stop_destinations_batch(spark: SparkSession, feed_dir: str, codes) -> DataFrame:
+    """One-stop destinations for many start codes (a list, or a one-column DataFrame) in
+    one job, top 50 per start, prefixed by the normalised code."""
+    return R.one_stop_destinations_batch(net_of(spark, feed_dir), codes)
 
 
 def reachable_within_k_stops(spark: SparkSession, feed_dir: str, start_iata: str | None = None,

@@ -19,7 +19,11 @@ def names() -> list[str]:
     return sorted(p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name[:-4] != PRELUDE)
 
 
+def prelude() -> str:
+    """The WITH list that defines the curated tables and reject reports."""
+    return (_SQL / f"{PRELUDE}.sql").read_text()
+
+
 def statement(name: str) -> str:
-    prelude = (_SQL / f"{PRELUDE}.sql").read_text()
     body = (_SQL / f"{name}.sql").read_text()
-    return prelude + "\n" + body
+    return prelude() + "\n" + body

@@ -27,9 +27,10 @@ STAGED = {"build_network", "csv_round_trip", "stream_clean_routes", "stream_rout
 
 
 def job_names():
-    return [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-            if f.__module__ == "routenet.jobs" and not n.startswith("_")
-            and list(inspect.signature(f).parameters)[:2] == ["spark", "feed_dir"] and n != "net_of"]
+    """Jobs callable with just (spark, feed_dir)."""
+    from routenet.__main__ import query_names
+
+    return query_names()
 
 
 @pytest.mark.parametrize("name", [n for n in job_names() if n not in STAGED])

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from conftest import as_multiset
 from feeds import six_airport_feeds
 from routenet.plans import rankings as Q
 from routenet.plans import reachability as R
@@ -87,3 +88,20 @@ def test_reach_within_k(net):
 def test_one_stop_reach_all(net):
     got = {tuple(r) for r in R.one_stop_reach_all(net).collect()}
     assert got == {(1, 2, 2), (2, 2, 2), (3, 3, 1)}
+
+
+def test_batch_equals_single_starts(spark, sf001):
+    from routenet.plans.network import load_network
+
+    big = load_network(spark, sf001)
+    # Start codes chosen for the test: the codes of the first three airports plus a
+    # code no airport can bear, and one repeated in another case.
+    codes = [r.iata_code for r in big.airport.where("iata_code IS NOT NULL").orderBy("airport_id").limit(3).collect()]
+    batch = R.one_stop_destinations_batch(big, codes + ["0Z0", codes[0].lower()]).collect()
+    by_code = {}
+    for r in batch:
+        by_code.setdefault(r.start_iata, []).append(tuple(r)[1:])
+    assert set(by_code) <= set(codes)
+    for code in codes:
+        single = [tuple(r) for r in R.one_stop_destinations(big, code).collect()]
+        assert as_multiset(by_code.get(code, [])) == as_multiset(single)
