@@ -21,6 +21,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+def lookup_table(dim: DataFrame, dim_name: str, dim_code: str, out: str, dim_order: str | None = None) -> DataFrame:
+    """One code per name (the first by ``dim_order``), size-checked for broadcasting."""
+    if dim_order is not None:
+        one = dim.groupBy(dim_name).agg(F.min_by(F.col(dim_code), F.col(dim_order)).alias(out))
+    else:
+        one = dim.groupBy(dim_name).agg(F.min(F.col(dim_code)).alias(out))
+    return broadcast_if_small(one.withColumnRenamed(dim_name, "_lookup_name"))
+
+
 def lookup_code(
     df: DataFrame,
     dim: DataFrame,
@@ -29,17 +38,15 @@ def lookup_code(
     dim_code: str,
     out: str,
     dim_order: str | None = None,
+    table: DataFrame | None = None,
 ) -> DataFrame:
     """Left lookup of a code by exact name; misses keep a NULL code and stay.
 
     The dimension is first reduced to one code per name (the first by ``dim_order``), so
-    the lookup can never multiply rows.
+    the lookup can never multiply rows.  A prepared ``table`` from :func:`lookup_table`
+    can be passed to reuse one lookup for several inputs.
     """
-    if dim_order is not None:
-        one = dim.groupBy(dim_name).agg(F.min_by(F.col(dim_code), F.col(dim_order)).alias(out))
-    else:
-        one = dim.groupBy(dim_name).agg(F.min(F.col(dim_code)).alias(out))
-    one = broadcast_if_small(one.withColumnRenamed(dim_name, "_lookup_name"))
+    one = table if table is not None else lookup_table(dim, dim_name, dim_code, out, dim_order)
     joined = df.join(one, df[name] == one["_lookup_name"], "left")
     return joined.drop("_lookup_name")
 

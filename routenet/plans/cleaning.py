@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routenet.operators.fields import Field, clean_fields
-from routenet.operators.joins import broadcast_if_small, lookup_code, split_by_references
+from routenet.operators.joins import broadcast_if_small, lookup_code, lookup_table, split_by_references
 from routenet.operators.numbering import assign_surrogate_key
 from routenet.operators.rows import dedup_keep_first, explode_tokens, require_keys
 from routenet.schema import ORDER_COLUMN, TABLES
@@ -80,11 +80,19 @@ def clean_countries(raw: DataFrame, keep_order: bool = False) -> DataFrame:
     return _spec(out, "country", keep_order)
 
 
+def country_lookup(country: DataFrame) -> DataFrame:
+    """Country name -> ISO code, one code per name (``country`` must carry ``feed_row``)."""
+    return lookup_table(country, "country_name", "iso_code", "iso_code", dim_order=FR)
+
+
 def _with_country_code(parsed: DataFrame, country: DataFrame) -> DataFrame:
-    """Attach ``iso_code`` by exact country name (``country`` must carry ``feed_row``)."""
-    return lookup_code(
-        parsed, country, "country_name", "country_name", "iso_code", "iso_code", dim_order=FR
-    )
+    """Attach ``iso_code`` by exact country name.
+
+    ``country`` is either the country table with ``feed_row`` or a prepared
+    :func:`country_lookup`.
+    """
+    table = country if "_lookup_name" in country.columns else country_lookup(country)
+    return lookup_code(parsed, country, "country_name", "country_name", "iso_code", "iso_code", table=table)
 
 
 # ---------------------------------------------------------------- airports

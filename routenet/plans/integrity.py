@@ -150,21 +150,18 @@ class IntegrityError(RuntimeError):
 
 
 def violations(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """All non-zero violation counts of the four pre-publish checks (tiny collect)."""
-    found: dict[str, int] = {}
-    for row in check_unique(tables).collect():
-        if row.repeated_keys:
-            found[f"unique {row.constraint_name}"] = row.repeated_keys
-    for row in check_not_null(tables).collect():
-        if row.null_count:
-            found[f"not null {row.table_name}.{row.column_name}"] = row.null_count
-    for row in check_types(tables).collect():
-        if row.violations:
-            found[f"type {row.table_name}.{row.column_name}"] = row.violations
-    for row in check_foreign_keys(tables).collect():
-        if row.orphan_rows:
-            found[f"reference {row.constraint_name}"] = row.orphan_rows
-    return found
+    """All non-zero violation counts of the four pre-publish checks, in one small collect."""
+    rows = _union([
+        check_unique(tables).select(F.concat(F.lit("unique "), "constraint_name").alias("check"),
+                                    F.col("repeated_keys").alias("n")),
+        check_not_null(tables).select(F.concat_ws("", F.lit("not null "), "table_name", F.lit("."), "column_name")
+                                      .alias("check"), F.col("null_count").alias("n")),
+        check_types(tables).select(F.concat_ws("", F.lit("type "), "table_name", F.lit("."), "column_name")
+                                   .alias("check"), F.col("violations").alias("n")),
+        check_foreign_keys(tables).select(F.concat(F.lit("reference "), "constraint_name").alias("check"),
+                                          F.col("orphan_rows").alias("n")),
+    ])
+    return {r.check: r.n for r in rows.where(F.col("n") > 0).collect()}
 
 
 def gate(tables: dict[str, DataFrame]) -> None:

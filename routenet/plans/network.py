@@ -87,8 +87,9 @@ def read_feeds(
 def build_from_feeds(feeds: dict[str, DataFrame]) -> Network:
     """Run every cleaning job; materialise the dimensions and the numbered routes."""
     country_ordered = materialize(C.clean_countries(feeds["country_feed"], keep_order=True))
-    airports_parsed = C.parse_airports(feeds["airport_feed"], country_ordered)
-    airlines_parsed = C.parse_airlines(feeds["airline_feed"], country_ordered)
+    lookup = C.country_lookup(country_ordered)
+    airports_parsed = C.parse_airports(feeds["airport_feed"], lookup)
+    airlines_parsed = C.parse_airlines(feeds["airline_feed"], lookup)
     airport = materialize(C.clean_airports(airports_parsed))
     airline = materialize(C.clean_airlines(airlines_parsed))
     plane = materialize(C.clean_planes(feeds["plane_feed"]))
