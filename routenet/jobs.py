@@ -1,6 +1,7 @@
 """One entry point per query: ``job(spark, feed_dir)`` returns a DataFrame.
 
-``feed_dir`` holds the five feed tables (``country_feed.parquet`` ... ``route_feed.parquet``).
+``feed_dir`` holds the five feeds, as Parquet tables (``country_feed.parquet`` ...
+``route_feed.parquet``) or as headerless CSV files (``countries.dat`` ... ``routes.dat``).
 The curated network of a folder is built once per Spark application and shared by all
 jobs (see :func:`routenet.plans.network.load_network`).  Parameters that the questions
 need have defaults where one is natural (k, and the start code, which defaults to the
@@ -24,7 +25,7 @@ from routenet.plans import traffic as T
 from routenet.plans.network import Network, load_network
 from routenet.schema import FEED_COLUMNS, TABLES
 from routenet.session import scratch_path
-from routenet.sources.feeds import read_feed
+from routenet.sources.feeds import read_any_feed
 
 def net_of(spark: SparkSession, feed_dir: str) -> Network:
     """The curated network of ``feed_dir`` (built once per Spark application)."""
@@ -98,12 +99,12 @@ def unmatched_equipment_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def read_route_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The raw route feed under its text schema, null tokens as NULL, nothing else changed."""
-    return read_feed(spark, feed_dir, "route_feed").select("feed_row", *FEED_COLUMNS["route_feed"])
+    return read_any_feed(spark, feed_dir, "route_feed").select("feed_row", *FEED_COLUMNS["route_feed"])
 
 
 def clean_countries_pandas_preset(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Country table read with the pandas-compatible null tokens, so words such as NA are missing."""
-    return C.clean_countries(read_feed(spark, feed_dir, "country_feed", PANDAS_NULL_TOKENS))
+    return C.clean_countries(read_any_feed(spark, feed_dir, "country_feed", PANDAS_NULL_TOKENS))
 
 
 def csv_round_trip(spark: SparkSession, feed_dir: str, folder: str | None = None) -> DataFrame:

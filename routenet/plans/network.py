@@ -18,7 +18,7 @@ from routenet.operators.joins import broadcast_if_small
 from routenet.plans import cleaning as C
 from routenet.schema import FEEDS
 from routenet.session import materialize
-from routenet.sources.feeds import read_feed
+from routenet.sources.feeds import read_any_feed
 
 
 @dataclass
@@ -81,7 +81,9 @@ class Network:
 def read_feeds(
     spark: SparkSession, feed_dir: str, null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS
 ) -> dict[str, DataFrame]:
-    return {f: read_feed(spark, feed_dir, f, null_tokens) for f in FEEDS}
+    """The five feeds of ``feed_dir``: Parquet feed tables if present, else ``.dat`` files."""
+    tokens = tuple(null_tokens)
+    return {f: read_any_feed(spark, feed_dir, f, tokens) for f in FEEDS}
 
 
 def build_from_feeds(feeds: dict[str, DataFrame]) -> Network:

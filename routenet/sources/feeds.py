@@ -1,7 +1,8 @@
 """Raw feed readers.
 
 A feed arrives either as a Parquet table (``feed_row`` plus one text column per field)
-or as a headerless CSV file.  Both readers declare the text schema instead of inferring
+or as a headerless CSV file (``countries.dat``, ``planes.dat``, ``airports.dat``,
+``airlines.dat``, ``routes.dat``).  Both readers declare the text schema instead of inferring
 it and turn the null tokens into NULL, leaving every other value byte for byte as it was.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +19,33 @@ from routenet.functions.text import DEFAULT_NULL_TOKENS, null_tokens_to_null
 from routenet.schema import FEED_COLUMNS, ORDER_COLUMN, feed_schema
 
 
+#: File names of the feeds when they arrive as headerless CSV (``.dat``) files.
+DAT_FILES = {
+    "country_feed": "countries.dat",
+    "plane_feed": "planes.dat",
+    "airport_feed": "airports.dat",
+    "airline_feed": "airlines.dat",
+    "route_feed": "routes.dat",
+}
+
+
 def feed_path(feed_dir: str, feed: str) -> str:
     return f"{feed_dir.rstrip('/')}/{feed}.parquet"
 
 
+def dat_path(feed_dir: str, feed: str) -> str:
+    return f"{feed_dir.rstrip('/')}/{DAT_FILES[feed]}"
+
+
+def has_parquet_feed(spark: SparkSession, feed_dir: str, feed: str) -> bool:
+    """True when ``feed_dir`` holds the feed as a Parquet table (else its ``.dat`` file is used)."""
+    try:
+        spark.read.parquet(feed_path(feed_dir, feed))
+        return True
+    except AnalysisException:
+        return False
+
+
 def apply_null_tokens(df: DataFrame, columns: Sequence[str], tokens: Iterable[str]) -> DataFrame:
     tokens = tuple(tokens)
     return df.select(
@@ -92,3 +117,15 @@ def read_dat(
 
     numbered = assign_surrogate_key(ordered, "_ord", ORDER_COLUMN)
     return apply_null_tokens(numbered.select(ORDER_COLUMN, *columns), columns, null_tokens)
+
+
+def read_any_feed(
+    spark: SparkSession,
+    feed_dir: str,
+    feed: str,
+    null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
+) -> DataFrame:
+    """One feed of ``feed_dir``: its Parquet table if present, else its ``.dat`` file."""
+    if has_parquet_feed(spark, feed_dir, feed):
+        return read_feed(spark, feed_dir, feed, null_tokens)
+    return read_dat(spark, dat_path(feed_dir, feed), FEED_COLUMNS[feed], null_tokens)

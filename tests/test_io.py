@@ -61,3 +61,21 @@ def test_export_keeps_empty_distinct_from_null(spark):
     export_csv(df, folder)
     back = {r.k: r.v for r in load_csv(spark, folder, df.schema).collect()}
     assert back["B"] is None
+
+
+def test_dat_folder_gives_the_same_network(spark, sf0001):
+    from routenet.plans.network import build_from_feeds, read_feeds
+    from routenet.schema import FEEDS
+    from routenet.sources.feeds import DAT_FILES
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for f in FEEDS:
+        raw = spark.read.parquet(f"{sf0001}/{f}.parquet").orderBy("feed_row").drop("feed_row")
+        (raw.coalesce(1).write.option("header", "false").option("quote", '"').option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .option("nullValue", "").csv(os.path.join(folder, DAT_FILES[f])))
+    from_dat = build_from_feeds(read_feeds(spark, folder))
+    from_parquet = build_from_feeds(read_feeds(spark, sf0001))
+    for name, df in from_parquet.tables().items():
+        got = sorted(map(repr, from_dat.tables()[name].collect()))
+        assert got == sorted(map(repr, df.collect())), name
