@@ -47,6 +47,13 @@ def build_network(spark: SparkSession, feed_dir: str, dest: str | None = None) -
     return B.build_network(spark, net_of(spark, feed_dir), dest or scratch_path(spark, "published"))
 
 
+def export_network_csv(spark: SparkSession, feed_dir: str, dest: str | None = None) -> DataFrame:
+    """Export the six tables and four reject reports as headed CSV (blank NULLs) under
+    ``dest``; one row per output with the row count read back from the CSV.
+    ``dest`` defaults to a fresh folder in the checkpoint area."""
+    return B.export_network_csv(spark, net_of(spark, feed_dir), dest or scratch_path(spark, "csv-export"))
+
+
 def clean_countries(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Country table: one row per upper-cased ISO code, the first feed row winning; code NA is kept."""
     return net_of(spark, feed_dir).country

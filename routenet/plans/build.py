@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from routenet.plans.integrity import gate, row_counts
 from routenet.plans.network import Network
 from routenet.schema import REPORT_ORDER, REPORTS, TABLE_ORDER, TABLES
-from routenet.sources.csv_io import export_csv, load_csv
+from routenet.sources.csv_io import export_csv, export_tables, load_csv
 from routenet.sources.publish import commit_version, read_staged, stage_tables
 
 
@@ -46,3 +46,15 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, schema, folder: str) -> D
     """Export ``df`` as headed CSV under ``folder`` and load it back under ``schema``."""
     export_csv(conform(df, schema), folder)
     return load_csv(spark, folder, schema)
+
+
+def export_network_csv(spark: SparkSession, net: Network, dest: str) -> DataFrame:
+    """Write the six tables and four reject reports as headed CSV folders under ``dest``.
+
+    Returns one row per output with its row count, counted on the CSV read back under
+    the output's typed schema, so a malformed file fails here rather than downstream.
+    """
+    outputs = curated_outputs(net)
+    paths = export_tables(outputs, dest)
+    back = {n: load_csv(spark, paths[n], outputs[n].schema) for n in outputs}
+    return row_counts(back, label="name")

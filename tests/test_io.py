@@ -79,3 +79,15 @@ def test_dat_folder_gives_the_same_network(spark, sf0001):
     for name, df in from_parquet.tables().items():
         got = sorted(map(repr, from_dat.tables()[name].collect()))
         assert got == sorted(map(repr, df.collect())), name
+
+
+def test_network_csv_export_round_trips(spark, sf0001):
+    from routenet import jobs
+    from routenet.plans.build import curated_outputs
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    counts = {r.name: r.row_count for r in jobs.export_network_csv(spark, sf0001, folder).collect()}
+    outputs = curated_outputs(jobs.net_of(spark, sf0001))
+    assert counts == {n: df.count() for n, df in outputs.items()}
+    back = load_csv(spark, os.path.join(folder, "airport"), outputs["airport"].schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, outputs["airport"].collect()))
