@@ -25,7 +25,7 @@ from routenet.plans import traffic as T
 from routenet.plans.network import Network, load_network
 from routenet.schema import FEED_COLUMNS, TABLES
 from routenet.session import scratch_path
-from routenet.sources.feeds import read_any_feed
+from routenet.sources.feeds import has_parquet_feed, read_any_feed
 
 def net_of(spark: SparkSession, feed_dir: str) -> Network:
     """The curated network of ``feed_dir`` (built once per Spark application)."""
@@ -375,6 +375,10 @@ def _stream_tables(spark: SparkSession, feed_dir: str):
     from routenet.streaming.routes import RouteStreamCleaner, StreamTables, run_to_completion
 
     key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"))
+    if not has_parquet_feed(spark, feed_dir, "route_feed"):
+        raise ValueError(
+            "streaming route cleaning reads Parquet route feed files, whose feed_row gives the "
+            f"feed order; {feed_dir} has none")
     if key not in _STREAM_RUNS:
         net = net_of(spark, feed_dir)
         tables = StreamTables(scratch_path(spark, "route-stream"))
