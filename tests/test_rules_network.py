@@ -53,3 +53,18 @@ def test_airline_reach_merges_equal_airlines(spark):
     got = [(r.airline_name, r.iata_code, r.countries_served, r.total_routes)
            for r in Q.airline_country_reach(net).collect()]
     assert got == [("Twin", "TW", 4, 1), ("Solo", None, 1, 1)]
+
+
+def test_reject_reports(spark):
+    routes = [
+        route(None, 1, 99),                 # NULL airline and unknown airport: one reject row
+        route(10, 1, 99), route(10, 1, 99), # repeated invalid rows are all kept
+        route(10, 1, 2, "744 ZZ9 zz9"),     # unknown code (twice, in two cases): one report row
+    ]
+    net = build_from_feeds(small_feeds(spark, routes))
+    rejected = net.reports()["rejected_routes"].collect()
+    assert len(rejected) == 3
+    assert sorted((r.airline_id or 0, r.destination_airport_id) for r in rejected) == [(0, 99), (10, 99), (10, 99)]
+    assert [tuple(r) for r in net.reports()["unmatched_equipment_codes"].collect()] == [(1, "ZZ9")]
+    assert [tuple(r) for r in net.route_equipment.collect()] == [(1, "744")]
+    assert net.route.count() == 1
