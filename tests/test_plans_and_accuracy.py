@@ -11,6 +11,7 @@ import pytest
 from routenet import jobs
 from routenet.plans import reachability
 
+
 def plan_text(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
