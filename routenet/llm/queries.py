@@ -10,8 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routenet.llm import bpe, exact_dedup, language_id, toxicity
+from routenet.llm import (
+    bpe, decontamination, exact_dedup, language_id, language_model, near_duplicates, personal_data, token_counts,
+    toxicity, warc,
+)
 from routenet.llm.sampling import held_out_rows, training_rows
+from routenet.session import scratch_path
 
 TOXIC_FROM = 0.3
 
@@ -56,3 +60,52 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out_rows("doc_id", 4, 2).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives in the shared folder, as read back from them."""
+    warc.register(spark)
+    path = scratch_path(spark, "pages-warc")
+    warc.page_records(table(spark, folder, "pages")).write.format("warc").mode("append").save(path)
+    records = spark.read.format("warc").load(path)
+    stored = F.col("payload").isNotNull()
+    return records.select(
+        warc.page_number("record_id").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", warc.page_number("refers_to").alias("refers_to"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of unigram tokens of every document under the 32k-piece vocabulary."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_tokens")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document, named by its smallest id."""
+    found = near_duplicates.similar_documents(table(spark, folder, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with that item."""
+    found = decontamination.overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind and all spans."""
+    found = personal_data.find_entities(table(spark, folder, "documents"))
+    counts = [personal_data.count_of("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.span_text("base"), 256).alias("base_sha256"),
+        personal_data.span_text("spans").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under models learnt from six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    return language_model.score_texts(docs, training_rows("doc_id", 7, 2)).select(
+        F.col("id").alias("doc_id"), held_out_rows("id", 7, 2).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
