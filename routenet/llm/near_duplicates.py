@@ -36,14 +36,16 @@ from routenet.operators.graph import weak_components
 from routenet.session import materialize
 
 SKETCH_BITS, BLOCK_BITS = 20, 13
+#: Equal ranges of the hash, whose shingle counts stand for a set in the suffix filter.
 RANGES = 32
+_BOUNDS = np.arange(1, RANGES, dtype=np.uint64) << np.uint64(64 - RANGES.bit_length() + 1)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``id, n_shingles, component_id`` of every row."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(rows.mapInArrow(_digests, "id long, n long, set_id long, block int, counts binary"), "shingle-sets")
-    members = sets.where("block is null").select("id", "n", "set_id")
+    sets = materialize(rows.mapInArrow(_digests, "id long, n long, set_id long, ranges binary, block int, counts binary"), "shingle-sets")
+    members = sets.where("block is null").select("id", "n", "set_id", "ranges")
     order = _frequencies(sets.where("block is not null").select("block", "counts"))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,14 +79,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     met = materialize(
         entries.mapInArrow(partnered, entries.schema).join(shared, "gram", "left_semi")
         .dropDuplicates(["gram", "set_id"]), "met")
-    grams = _sets_of(rows, members, met)
-
     # First compare every class with one of those that share a shingle with it.
     centre = met.groupBy("gram").agg(F.min(F.struct("n", "set_id", "place")).alias("c"))
     star = materialize(_pairs(met.join(centre.select(
         "gram", F.col("c.set_id").alias("other"), F.col("c.n").alias("other_n"), F.col("c.place").alias("other_place"),
     ), "gram"), percent), "star-pairs")
-    links = materialize(_verified(star, grams, percent), "star-links")
+    links = materialize(_verified(star, rows, members, percent), "star-links")
     classes = met.select(F.col("set_id").alias("id")).distinct()
     groups = materialize(weak_components(classes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "groups")
 
@@ -99,7 +99,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     others = split.select(
         "gram", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("grp").alias("other_grp"))
     across = _pairs(split.where("grp <> top").join(others, "gram").where("grp <> other_grp"), percent)
-    more = materialize(_verified(across.join(star, ["a", "b"], "left_anti"), grams, percent), "more-links")
+    more = materialize(_verified(
+        materialize(across.join(star, ["a", "b"], "left_anti"), "other-pairs"), rows, members, percent), "more-links")
     edges = groups.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionByName(
         more.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     joined = weak_components(classes, edges)
@@ -129,23 +130,24 @@ def _set_id(grams: np.ndarray) -> np.int64:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document, and at the end the task's shingle counts in blocks."""
-    names = ["id", "n", "set_id", "block", "counts"]
+    names = ["id", "n", "set_id", "ranges", "block", "counts"]
     counts = np.zeros(1 << SKETCH_BITS, np.uint32)
     for batch in batches:
-        sizes, digests = [], []
+        sizes, digests, ranges = [], [], []
         for text in batch.column("text").to_pylist():
             grams = shingles(word_hashes(text))
             np.add.at(counts, (grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
             sizes.append(len(grams))
             digests.append(int(_set_id(grams)) if len(grams) else None)
+            ranges.append(np.diff(np.searchsorted(grams, _BOUNDS), prepend=0, append=len(grams)).astype("<u4").tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
+            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(ranges, pa.binary()),
              pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names=names)
     blocks = counts.reshape(-1, 1 << BLOCK_BITS)
     used = np.flatnonzero(blocks.any(axis=1))
     nothing = pa.nulls(len(used), pa.int64())
     yield pa.RecordBatch.from_arrays(
-        [nothing, nothing, nothing, pa.array(used.astype(np.int32)), pa.array([blocks[i].tobytes() for i in used], pa.binary())],
+        [nothing, nothing, nothing, pa.nulls(len(used), pa.binary()), pa.array(used.astype(np.int32)), pa.array([blocks[i].tobytes() for i in used], pa.binary())],
         names=names)
 
 
@@ -167,9 +169,10 @@ def _frequencies(parts: DataFrame):
     return parts.sparkSession.sparkContext.broadcast(counts.ravel())
 
 
-def _sets_of(rows: DataFrame, members: DataFrame, met: DataFrame) -> DataFrame:
-    """The shingle set of one document of every class that shares a prefix shingle."""
-    one = members.join(met.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id"))
+def _sets_of(rows: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingle set of one document of every class in the pairs."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    one = members.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id"))
     one = materialize(one.where("id is not null"), "class-documents")
     passes = key_filter(one, "id")
 
@@ -194,26 +197,32 @@ def _pairs(met: DataFrame, percent: int) -> DataFrame:
         F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+def _joined(pairs: DataFrame, classes: DataFrame, column: str) -> DataFrame:
+    """Each pair with the column of both its classes, as ``x`` and ``y``."""
+    left = classes.select(F.col("set_id").alias("a"), F.col(column).alias("x"))
+    right = classes.select(F.col("set_id").alias("b"), F.col(column).alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets reach the similarity."""
 
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Suffix filter: a range's difference in size is a difference between the sets."""
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, RANGES).astype(np.int64) for c in "xy")
+            both, apart = (x + y).sum(axis=1), np.abs(x - y).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array((both - apart) * (100 + percent) >= 2 * percent * both))
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = (np.arange(1, RANGES, dtype=np.uint64) << np.uint64(64 - RANGES.bit_length() + 1))
         for batch in batches:
             good = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(x) + len(y)
-                # Each range's difference in size is a difference between the sets.
-                apart = np.abs(np.diff(np.searchsorted(x, bounds), prepend=0, append=len(x))
-                               - np.diff(np.searchsorted(y, bounds), prepend=0, append=len(y))).sum()
-                if (both - apart) * (100 + percent) < 2 * percent * both:
-                    good.append(False)
-                    continue
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * common >= percent * (both - common))
+                good.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    left = grams.select(F.col("set_id").alias("a"), F.col("grams").alias("x"))
-    right = grams.select(F.col("set_id").alias("b"), F.col("grams").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
+    ranges = members.where("n > 0").groupBy("set_id").agg(F.min("ranges").alias("ranges"))
+    left = materialize(_joined(pairs, ranges, "ranges").mapInArrow(near, "a long, b long"), "near-pairs")
+    return _joined(left, _sets_of(rows, members, left), "grams").mapInArrow(check, "a long, b long")
