@@ -17,13 +17,21 @@ from pyspark.sql import functions as F
 from routenet.functions.text import clean_text, col_of, strip_text
 
 #: Accepted shape of a number, after stripping.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Exact intermediate type: holds every 64-bit integer and 18 decimal places.
 _EXACT = "decimal(38,18)"
 
-#: A decimal(38,18) rendered as text is whole when its fraction is all zeros.
-WHOLE_TEXT = r"^(-?[0-9]+)\.0+$"
+#: Plain integer text.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+
+#: Numbers that decimal(38,18) holds without rounding, so that 1e-19 isn't taken for 0.
+UNROUNDED_PATTERN = (
+    r"^[+-]?[0-9]+(\.[0-9]{1,18}0*)?([eE]\+?[0-9]+)?\z|^[+-]?[0-9]+(\.[0-9]{1,9})?[eE]-[0-9]\z"
+)
+
+#: A decimal(38,18) rendered as text is whole when its fraction is all zeros; zero may be 0E-18.
+WHOLE_TEXT = r"^(-?[0-9]+(?=\.0+$)|0(?=E-[0-9]+$))"
 
 
 def exact_decimal(stripped: Column | str) -> Column:
@@ -34,14 +42,15 @@ def exact_decimal(stripped: Column | str) -> Column:
 def whole_number(stripped: Column | str, dtype: str = "bigint") -> Column:
     """Stripped text as a whole number of ``dtype`` (``bigint`` or ``int``), or NULL.
 
-    Plain integer text (nearly every value) casts directly; only when that fails does
+    Plain integer text (nearly every value) casts directly; only for other text does
     the exact route run: number pattern, decimal(38,18), whole-value check on its text,
     then a range-checked cast.  ``coalesce`` evaluates the exact route lazily, and each
     step refers to the text once, so a filter pushed through it stays cheap.
     """
     s = col_of(stripped)
-    whole = F.regexp_extract(exact_decimal(s).cast("string"), WHOLE_TEXT, 1).try_cast(dtype)
-    return F.coalesce(s.try_cast(dtype), whole)
+    exact = F.regexp_extract(s, UNROUNDED_PATTERN, 0).try_cast(_EXACT)
+    whole = F.regexp_extract(exact.cast("string"), WHOLE_TEXT, 1).try_cast(dtype)
+    return F.coalesce(F.regexp_extract(s, INTEGER_PATTERN, 0).try_cast(dtype), whole)
 
 
 def parse_exact(c: Column | str) -> Column:

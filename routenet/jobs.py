@@ -10,6 +10,8 @@ code of airport 1); the batch job takes its list of start codes from the caller.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,12 @@ from routenet.plans import reachability as R
 from routenet.plans import traffic as T
 from routenet.plans.network import Network, load_network
 from routenet.schema import FEED_COLUMNS, TABLES
-from routenet.session import scratch_path
-from routenet.sources.feeds import has_parquet_feed, read_any_feed
+from routenet.session import checkpoint_dir, scratch_path
+from routenet.sources.feeds import feed_version, has_parquet_feed, read_any_feed
+from routenet.streaming.routes import (
+    RouteStreamCleaner, StreamTables, read_clean_routes, read_quarantine, read_traffic, run_to_completion,
+)
+
 
 def net_of(spark: SparkSession, feed_dir: str) -> Network:
     """The curated network of ``feed_dir`` (built once per Spark application)."""
@@ -38,13 +44,21 @@ def default_start_code(net: Network) -> str | None:
     return row.iata_code if row else None
 
 
+def _start_code(net: Network, start_iata: str | None) -> str | None:
+    """The given code, also if it is empty; airport 1's if none was given."""
+    return default_start_code(net) if start_iata is None else start_iata
+
+
 # ---------------------------------------------------------------- cleaning and load
 
 def build_network(spark: SparkSession, feed_dir: str, dest: str | None = None) -> DataFrame:
     """Whole cleaning and load job: clean the five feeds, check the six tables, publish all ten
     outputs together under ``dest`` or nothing; one row per output with its row count.
-    ``dest`` defaults to a fresh folder in the checkpoint area."""
-    return B.build_network(spark, net_of(spark, feed_dir), dest or scratch_path(spark, "published"))
+    The feeds are always read afresh.  ``dest`` defaults to a folder in the checkpoint area
+    that is the same for every build of this feed folder."""
+    place = hashlib.sha256(feed_dir.rstrip("/").encode()).hexdigest()[:16]
+    dest = dest or f"{checkpoint_dir(spark).rstrip('/')}/routenet-published-{place}"
+    return B.build_network(spark, load_network(spark, feed_dir, fresh=True), dest)
 
 
 def export_network_csv(spark: SparkSession, feed_dir: str, dest: str | None = None) -> DataFrame:
@@ -229,20 +243,20 @@ def one_stop_destinations(spark: SparkSession, feed_dir: str, start_iata: str |
     """Top 50 airports reachable with exactly one connection but not directly from one start
     code (default: airport 1's code), with the number of possible stopovers."""
     net = net_of(spark, feed_dir)
-    return R.one_stop_destinations(net, start_iata or default_start_code(net))
+    return R.one_stop_destinations(net, _start_code(net, start_iata))
 
 
 def one_stop_destinations_sql(spark: SparkSession, feed_dir: str, start_iata: str | None = None) -> DataFrame:
     """The same question through the registered SQL table function."""
     net = net_of(spark, feed_dir)
     name = R.register_one_stop_function(spark, net, view_prefix="routenet_")
-    return spark.sql(f"SELECT * FROM {name}(:code)", args={"code": start_iata or default_start_code(net) or ""})
+    return spark.sql(f"SELECT * FROM {name}(:code)", args={"code": _start_code(net, start_iata) or ""})
 
 
 def one_stop_destinations_multi(spark: SparkSession, feed_dir: str, start_iata: str | None = None) -> DataFrame:
     """One-stop destinations from every airport bearing the code, direct sets pooled; NULL-safe."""
     net = net_of(spark, feed_dir)
-    return R.one_stop_destinations_multi(net, start_iata or default_start_code(net))
+    return R.one_stop_destinations_multi(net, _start_code(net, start_iata))
 
 
 def one_stop_destinations_batch(spark: SparkSession, feed_dir: str, codes) -> DataFrame:
@@ -255,7 +269,7 @@ def reachable_within_k_stops(spark: SparkSession, feed_dir: str, start_iata: str
                              max_legs: int = 3) -> DataFrame:
     """Every airport reachable from the start code within ``max_legs`` legs, with the fewest legs."""
     net = net_of(spark, feed_dir)
-    return R.reachable_within_k_stops(net, start_iata or default_start_code(net), max_legs)
+    return R.reachable_within_k_stops(net, _start_code(net, start_iata), max_legs)
 
 
 def one_stop_reach_all(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -367,42 +381,42 @@ def shared_airport_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-_STREAM_RUNS: dict[tuple, object] = {}
+_STREAM_RUNS: dict[tuple, StreamTables] = {}
 
 
-def _stream_tables(spark: SparkSession, feed_dir: str):
-    """Run the streaming route cleaner over the feed folder's route feed once per application."""
-    from routenet.streaming.routes import RouteStreamCleaner, StreamTables, run_to_completion
+def _stream_tables(spark: SparkSession, feed_dir: str, root: str | None = None) -> StreamTables:
+    """Run the streaming route cleaner over the folder's route feed.
 
-    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"))
+    ``root`` holds the outputs and the query's checkpoint; a later run with the same one reads
+    only files that are new.  Without it, a run is reused while the feed files are unchanged.
+    """
     if not has_parquet_feed(spark, feed_dir, "route_feed"):
         raise ValueError(
             "streaming route cleaning reads Parquet route feed files, whose feed_row gives the "
             f"feed order; {feed_dir} has none")
-    if key not in _STREAM_RUNS:
+    key = (spark.sparkContext.applicationId, root or feed_version(spark, feed_dir))
+    if root or key not in _STREAM_RUNS:
         net = net_of(spark, feed_dir)
-        tables = StreamTables(scratch_path(spark, "route-stream"))
+        tables = StreamTables(root or scratch_path(spark, "route-stream"))
+        # The feed is one Parquet file, or a folder of part files.
+        feed = f"{feed_dir.rstrip('/')}/route_feed.parquet"
+        single = all(f.endswith("/route_feed.parquet") for f in spark.read.parquet(feed).inputFiles())
+        source, glob = (feed_dir.rstrip("/"), "route_feed.parquet") if single else (feed, "*.parquet")
         cleaner = RouteStreamCleaner(net.airline, net.airport, tables)
-        _STREAM_RUNS[key] = run_to_completion(cleaner, spark, feed_dir.rstrip("/"), glob="route_feed.parquet")
+        _STREAM_RUNS[key] = run_to_completion(cleaner, spark, source, glob)
     return _STREAM_RUNS[key]
 
 
-def stream_clean_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_clean_routes(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Streaming route cleaning, run over the feed: one row per route identity with its first feed row."""
-    from routenet.streaming.routes import read_clean_routes
-
-    return read_clean_routes(spark, _stream_tables(spark, feed_dir))
+    return read_clean_routes(spark, _stream_tables(spark, feed_dir, root))
 
 
-def stream_route_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_route_quarantine(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Streaming side output: every rejected route feed row, by feed row."""
-    from routenet.streaming.routes import read_quarantine
+    return read_quarantine(spark, _stream_tables(spark, feed_dir, root))
 
-    return read_quarantine(spark, _stream_tables(spark, feed_dir))
 
-
-def stream_airport_traffic(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_airport_traffic(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Streaming running counts: departures and arrivals per airport over the deduplicated stream."""
-    from routenet.streaming.routes import read_traffic
-
-    return read_traffic(spark, _stream_tables(spark, feed_dir))
+    return read_traffic(spark, _stream_tables(spark, feed_dir, root))

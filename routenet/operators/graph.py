@@ -21,7 +21,7 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 
 # ---------------------------------------------------------------- weak components
 
-def weak_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest id of its undirected connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected Components
@@ -33,7 +33,7 @@ def weak_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200
         F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     ).where(F.col("hi") != F.col("lo")).distinct()
     e = materialize(e)
-    for _ in range(max_rounds):
+    while True:
         large = _large_star(e)
         small = materialize(_small_star(materialize(large)))
         if _same(small, e):
@@ -72,7 +72,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- strong components
 
-def strong_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest id of its strongly connected component.
 
     Repeats, on the vertices not yet labelled: (1) trim vertices with no remaining
@@ -88,9 +88,7 @@ def strong_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1
         .join(v.select(F.col("id").alias("dst")), "dst", "left_semi")
     )
     found: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if v.isEmpty():
-            break
+    while not v.isEmpty():
         v, e, trimmed = _trim(v, e)
         if trimmed is not None:
             found.append(trimmed)
@@ -177,7 +175,6 @@ def page_rank(
     weighted_edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Stationary random-surfer rank with weights and dangling mass spread evenly.
 
@@ -196,7 +193,7 @@ def page_rank(
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
     p = materialize(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
     rank = materialize(v.select("id", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
+    while True:
         contrib = (
             p.join(rank.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))

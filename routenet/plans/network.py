@@ -18,7 +18,7 @@ from routenet.operators.joins import broadcast_if_small
 from routenet.plans import cleaning as C
 from routenet.schema import FEEDS
 from routenet.session import materialize
-from routenet.sources.feeds import read_any_feed
+from routenet.sources.feeds import feed_version, read_any_feed
 
 
 @dataclass
@@ -125,12 +125,12 @@ _CACHE: dict[tuple, Network] = {}
 
 
 def load_network(
-    spark: SparkSession, feed_dir: str, null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS
+    spark: SparkSession, feed_dir: str, null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS, fresh: bool = False
 ) -> Network:
-    """The network of ``feed_dir``, built once per Spark application."""
+    """The network of ``feed_dir``; built again when its files have changed, or if ``fresh``."""
     tokens = tuple(null_tokens)
-    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"), tokens)
-    net = _CACHE.get(key)
+    key = (spark.sparkContext.applicationId, feed_version(spark, feed_dir), tokens)
+    net = None if fresh else _CACHE.get(key)
     if net is None:
         net = build_from_feeds(read_feeds(spark, feed_dir, tokens))
         _CACHE[key] = net

@@ -44,6 +44,7 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("enforceSchema", "true")
         .option("nullValue", "")
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")  # values may hold line breaks
         .csv(path)
     )
 

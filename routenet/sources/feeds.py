@@ -129,3 +129,13 @@ def read_any_feed(
     if has_parquet_feed(spark, feed_dir, feed):
         return read_feed(spark, feed_dir, feed, null_tokens)
     return read_dat(spark, dat_path(feed_dir, feed), FEED_COLUMNS[feed], null_tokens)
+
+
+def feed_version(spark: SparkSession, feed_dir: str) -> tuple:
+    """Path, size and modification time of every file of the five feeds; contents aren't read."""
+    paths = [
+        f"{feed_dir.rstrip('/')}/{feed}.parquet" if has_parquet_feed(spark, feed_dir, feed) else dat_path(feed_dir, feed)
+        for feed in FEED_COLUMNS
+    ]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect())))

@@ -6,16 +6,12 @@ fixed text schema.  Each micro-batch, handled in ``foreachBatch``:
 1. parses the rows exactly as the batch cleaning does and checks the three references
    against fixed clean airline and airport tables;
 2. appends rejected rows to the quarantine table, in a partition named by the batch id;
-3. merges the batch's route identities into the routes table, keeping per identity the
-   smallest feed row and the batch in which it first appeared;
-4. adds the identities first seen in this batch to the per-airport traffic table.
-
-Route and traffic tables are Parquet, hash-partitioned into buckets; a merge rewrites
-only the buckets a batch touches (dynamic partition overwrite).  Every step is safe to
-repeat for the same batch id: the quarantine partition is replaced, the route merge
-takes minimums, and a traffic row records the last batch applied to it.  So a restart
-from the query's checkpoint neither loses nor double-counts rows, whatever the batch
-sizes and arrival order.
+3. writes the smallest feed row of each route identity of the batch.
+
+Every batch has partitions of its own, named by its id, and touches no other.  A batch that is
+repeated after a stop replaces just what it wrote before, so nothing is lost or counted
+twice, whatever the batch sizes and arrival order.  Readers combine the batches: a route's
+first feed row is the smallest of all, and traffic is counted over the combined routes.
 """
 
 from __future__ import annotations
@@ -41,12 +37,7 @@ _ROUTE_SCHEMA = T.StructType([
     T.StructField("airline_id", T.LongType()), T.StructField("source_airport_id", T.LongType()),
     T.StructField("destination_airport_id", T.LongType()), T.StructField("stops", T.IntegerType()),
     T.StructField("equipment", T.StringType()), T.StructField("first_feed_row", T.LongType()),
-    T.StructField("first_batch", T.LongType()), T.StructField("bucket", T.IntegerType()),
-])
-_TRAFFIC_SCHEMA = T.StructType([
-    T.StructField("airport_id", T.LongType()), T.StructField("outgoing_routes", T.LongType()),
-    T.StructField("incoming_routes", T.LongType()), T.StructField("applied_through", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch", T.LongType()),
 ])
 _QUARANTINE_SCHEMA = T.StructType([
     T.StructField("feed_row", T.LongType()), T.StructField("airline_code", T.StringType()),
@@ -60,7 +51,7 @@ _QUARANTINE_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class StreamTables:
-    """Folders of the three outputs and of the query checkpoint."""
+    """Folders of the two outputs and of the query checkpoint."""
 
     root: str
 
@@ -72,32 +63,26 @@ class StreamTables:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def traffic(self) -> str:
-        return f"{self.root}/traffic"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def _read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The table at ``path``, or None before the first batch has written it."""
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one before the first batch has written it."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    existing = _read_existing(spark, path, schema)
-    return existing if existing is not None else spark.createDataFrame([], schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _replace_buckets(df: DataFrame, path: str, partition: str) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write or replace the batch's partition."""
     (
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition).parquet(path)
+        df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
     )
 
 
@@ -105,82 +90,20 @@ class RouteStreamCleaner:
     """Holds the fixed reference tables and writes each micro-batch into the outputs."""
 
     def __init__(self, airline: DataFrame, airport: DataFrame, tables: StreamTables,
-                 buckets: int = 16, null_tokens=("\\N", "")):
+                 null_tokens=("\\N", "")):
         self.airline_ids = airline.select("airline_id")
         self.airport_ids = airport.select("airport_id")
         self.tables = tables
-        self.buckets = buckets
         self.null_tokens = tuple(null_tokens)
 
     # -------------------------------------------------------------- per batch
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         raw = apply_null_tokens(batch, FEED_COLUMNS["route_feed"], self.null_tokens)
         flagged = materialize(C.flag_routes(C.parse_routes(raw), self.airline_ids, self.airport_ids))
-        self._quarantine(flagged, batch_id)
-        merged = self._merge_routes(spark, flagged, batch_id)
-        self._merge_traffic(spark, merged, batch_id)
-
-    def _quarantine(self, flagged: DataFrame, batch_id: int) -> None:
-        rejected = flagged.where(~F.col("valid")).select(*QUARANTINE_COLUMNS).withColumn(
-            "batch", F.lit(batch_id).cast("bigint"))
-        _replace_buckets(rejected, self.tables.quarantine, "batch")
-
-    def _bucket(self, *cols: str) -> F.Column:
-        return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
-
-    def _merge_routes(self, spark: SparkSession, flagged: DataFrame, batch_id: int) -> DataFrame:
-        valid = flagged.where(F.col("valid"))
-        new = (
-            valid.groupBy(*ROUTE_IDENTITY)
-            .agg(F.min("feed_row").alias("first_feed_row"))
-            .withColumn("first_batch", F.lit(batch_id).cast("bigint"))
-            .withColumn("bucket", self._bucket(*ROUTE_IDENTITY))
-        )
-        # At most ``buckets`` values come back to the driver.
-        touched = [r.bucket for r in valid.select(self._bucket(*ROUTE_IDENTITY).alias("bucket")).distinct().collect()]
-        if not touched:
-            return new
-        columns = [f.name for f in _ROUTE_SCHEMA.fields]
-        existing = _read_existing(spark, self.tables.routes, _ROUTE_SCHEMA)
-        if existing is None:
-            # First batch: its identities are the whole table; write them, then read back.
-            _replace_buckets(new.select(*columns), self.tables.routes, "bucket")
-            return spark.read.schema(_ROUTE_SCHEMA).parquet(self.tables.routes)
-        old = existing.where(F.col("bucket").isin(touched))
-        merged = old.unionByName(new).groupBy(*ROUTE_IDENTITY, "bucket").agg(
-            F.min("first_feed_row").alias("first_feed_row"), F.min("first_batch").alias("first_batch"))
-        merged = materialize(merged.select(*columns))
-        _replace_buckets(merged, self.tables.routes, "bucket")
-        return merged
-
-    def _merge_traffic(self, spark: SparkSession, merged: DataFrame, batch_id: int) -> None:
-        fresh = merged.where(F.col("first_batch") == batch_id)
-        ends = fresh.select(F.explode(F.array(
-            F.struct(F.col("source_airport_id").alias("airport_id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
-            F.struct(F.col("destination_airport_id").alias("airport_id"), F.lit(0).alias("o"), F.lit(1).alias("i")),
-        )).alias("e")).select("e.*")
-        airport_bucket = F.pmod(F.col("airport_id"), F.lit(self.buckets)).cast("int")
-        delta = ends.groupBy("airport_id").agg(
-            F.sum("o").cast("bigint").alias("d_out"), F.sum("i").cast("bigint").alias("d_in")
-        ).withColumn("bucket", airport_bucket)
-        touched = [r.bucket for r in ends.select(airport_bucket.alias("bucket")).distinct().collect()]
-        if not touched:
-            return
-        old = _read_or_empty(spark, self.tables.traffic, _TRAFFIC_SCHEMA).where(F.col("bucket").isin(touched))
-        both = old.join(delta, ["airport_id", "bucket"], "full_outer")
-        apply = F.col("d_out").isNotNull() & (F.coalesce(F.col("applied_through"), F.lit(-1)) < batch_id)
-        updated = both.select(
-            "airport_id",
-            F.when(apply, F.coalesce("outgoing_routes", F.lit(0)) + F.col("d_out"))
-            .otherwise(F.col("outgoing_routes")).alias("outgoing_routes"),
-            F.when(apply, F.coalesce("incoming_routes", F.lit(0)) + F.col("d_in"))
-            .otherwise(F.col("incoming_routes")).alias("incoming_routes"),
-            F.when(apply, F.lit(batch_id).cast("bigint")).otherwise(F.col("applied_through")).alias("applied_through"),
-            "bucket",
-        )
-        _replace_buckets(materialize(updated), self.tables.traffic, "bucket")
+        _write_batch(flagged.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), self.tables.quarantine, batch_id)
+        first = flagged.where("valid").groupBy(*ROUTE_IDENTITY).agg(F.min("feed_row").alias("first_feed_row"))
+        _write_batch(first, self.tables.routes, batch_id)
 
     # -------------------------------------------------------------- query
 
@@ -199,7 +122,8 @@ class RouteStreamCleaner:
 # ---------------------------------------------------------------- readers
 
 def read_clean_routes(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _read_or_empty(spark, tables.routes, _ROUTE_SCHEMA).select(*ROUTE_COLUMNS)
+    batches = _read_or_empty(spark, tables.routes, _ROUTE_SCHEMA)
+    return batches.groupBy(*ROUTE_IDENTITY).agg(F.min("first_feed_row").alias("first_feed_row")).select(*ROUTE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
@@ -207,8 +131,11 @@ def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 
 def read_traffic(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _read_or_empty(spark, tables.traffic, _TRAFFIC_SCHEMA).select(
-        "airport_id", "outgoing_routes", "incoming_routes")
+    ends = read_clean_routes(spark, tables).select(F.explode(F.array(
+        F.struct(F.col("source_airport_id").alias("airport_id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col("destination_airport_id").alias("airport_id"), F.lit(0).alias("o"), F.lit(1).alias("i")),
+    )).alias("e")).select("e.*")
+    return ends.groupBy("airport_id").agg(F.sum("o").alias("outgoing_routes"), F.sum("i").alias("incoming_routes"))
 
 
 def run_to_completion(cleaner: RouteStreamCleaner, spark: SparkSession, source_dir: str,

@@ -35,12 +35,12 @@ def test_stream_matches_batch_with_restart(spark, sf0001):
     source = split_feed(spark, sf0001, 6)
     tables = StreamTables(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     # First run stops after two files; the second resumes from the checkpoint.
-    first = RouteStreamCleaner(net.airline, net.airport, tables, buckets=4)
+    first = RouteStreamCleaner(net.airline, net.airport, tables)
     query = first.start(spark, source, "chunk-*.parquet", max_files_per_trigger=1, available_now=False)
     while query.lastProgress is None or query.lastProgress.get("batchId", -1) < 1:
         query.awaitTermination(1)
     query.stop()
-    run_to_completion(RouteStreamCleaner(net.airline, net.airport, tables, buckets=4), spark, source,
+    run_to_completion(RouteStreamCleaner(net.airline, net.airport, tables), spark, source,
                       "chunk-*.parquet", max_files_per_trigger=1)
 
     routes = read_clean_routes(spark, tables)
