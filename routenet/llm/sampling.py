@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,14 @@ def held_out_rows(id_col: str, parts: int, held_out: int):
 
 
 def sample_per_label(rows: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a hash of the id.
+    """About ``per_label`` rows of each label, or all if there are fewer, chosen by a hash of the id.
 
-    Call it on narrow rows (id and label) and join the texts afterwards.  Each task keeps only
-    its first ``per_label`` rows of a label before the shuffle, so a hot label stays small.
+    Call it on narrow rows (id and label) and join the texts afterwards.  Only the labels'
+    counts are gathered, so a hot label needs no task of its own.
     """
-    order = Window.partitionBy(label_col).orderBy(F.xxhash64(id_col), id_col)
-    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
+    counts = rows.groupBy(F.col(label_col).alias("_label")).agg(F.count("*").alias("_rows"))
+    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / F.lit(1 << 30)
+    return (
+        rows.join(counts, rows[label_col] == counts["_label"])
+        .where(place * F.col("_rows") < per_label).select(*rows.columns)
+    )
