@@ -1,7 +1,8 @@
 """Number parsing and arithmetic expressions.
 
 Feed numbers are text.  A value parses when, after stripping, it is an optional sign,
-digits, an optional decimal part and an optional exponent (``12``, ``-3.5``, ``7e3``).
+digits with an optional decimal point before, among or after them, and an optional
+exponent (``12``, ``-3.5``, ``.5``, ``12.``, ``7e3``).
 Anything else (``12d``, ``1200ft``, ``approx 300``, ``N/A``) is NULL.  Integer columns
 take whole values only, so ``12.0`` is 12 and ``12.5`` is NULL.  Parsing goes through an
 exact decimal, never a double, so large ids and rounding stay exact.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from routenet.functions.text import clean_text, col_of, strip_text
 
 #: Accepted shape of a number, after stripping.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Exact intermediate type: holds every 64-bit integer and 18 decimal places.
 _EXACT = "decimal(38,18)"
@@ -27,7 +28,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 #: Numbers that decimal(38,18) holds without rounding, so that 1e-19 isn't taken for 0.
 UNROUNDED_PATTERN = (
-    r"^[+-]?[0-9]+(\.[0-9]{1,18}0*)?([eE]\+?[0-9]+)?\z|^[+-]?[0-9]+(\.[0-9]{1,9})?[eE]-[0-9]\z"
+    r"^[+-]?([0-9]+(\.[0-9]{0,18}0*)?|\.[0-9]{1,18}0*)([eE]\+?[0-9]+)?\z"
+    r"|^[+-]?([0-9]+(\.[0-9]{0,9})?|\.[0-9]{1,9})[eE]-[0-9]\z"
 )
 
 #: A decimal(38,18) rendered as text is whole when its fraction is all zeros; zero may be 0E-18.

@@ -59,15 +59,15 @@ airport_s AS (
 ),
 airport_n AS (
     SELECT *,
-        CASE WHEN regexp_full_match(airport_id, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(airport_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(airport_id AS DECIMAL(38,18)) END AS airport_id_d,
-        CASE WHEN regexp_full_match(latitude, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(latitude AS DECIMAL(38,18)) END AS latitude_d,
-        CASE WHEN regexp_full_match(longitude, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(longitude, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(longitude AS DECIMAL(38,18)) END AS longitude_d,
-        CASE WHEN regexp_full_match(altitude, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(altitude, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(altitude AS DECIMAL(38,18)) END AS altitude_d,
-        CASE WHEN regexp_full_match(timezone_offset, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(timezone_offset, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(timezone_offset AS DECIMAL(38,18)) END AS timezone_offset_d
     FROM airport_s
 ),
@@ -124,7 +124,7 @@ airline_s AS (
 ),
 airline_n AS (
     SELECT *,
-        CASE WHEN regexp_full_match(airline_id, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(airline_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(airline_id AS DECIMAL(38,18)) END AS airline_id_d
     FROM airline_s
 ),
@@ -192,13 +192,13 @@ route_s AS (
 ),
 route_n AS (
     SELECT *,
-        CASE WHEN regexp_full_match(airline_id, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(airline_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(airline_id AS DECIMAL(38,18)) END AS airline_id_d,
-        CASE WHEN regexp_full_match(source_airport_id, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(source_airport_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(source_airport_id AS DECIMAL(38,18)) END AS source_airport_id_d,
-        CASE WHEN regexp_full_match(destination_airport_id, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(destination_airport_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(destination_airport_id AS DECIMAL(38,18)) END AS destination_airport_id_d,
-        CASE WHEN regexp_full_match(stops, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(stops, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(stops AS DECIMAL(38,18)) END AS stops_d
     FROM route_s
 ),

@@ -17,7 +17,7 @@ from routenet.sources.csv_io import export_csv, load_csv
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_whole_numbers(spark, ansi):
     cases = {"0.0": 0, "-0": 0, "12.0": 12, " 7e3 ": 7000, "1e-19": None, "12.5": None, "\x0112": None, "120e-1": 12,
-             "5.0000000000000000001": None, "9223372036854775807": 2**63 - 1, "": None, "12d": None}
+             "5.0000000000000000001": None, "9223372036854775807": 2**63 - 1, "": None, "12d": None, "12.": 12, ".5": None, ".5e1": 5, ".": None}
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
