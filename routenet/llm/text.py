@@ -55,7 +55,8 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     h = np.full(n, size, np.uint64)
     for j in range(size):
         h = mix(h + words[j:j + n])
-    return np.unique(h)
+    h.sort()
+    return h[np.append(True, h[1:] != h[:-1])]
 
 
 def fresh_names(df: DataFrame, *names: str) -> list[str]:
