@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from routenet.session import materialize
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Equality of two duplicate-free edge sets: equal sizes and one inclusion."""
-    return a.count() == b.count() and a.join(b, a.columns, "left_anti").isEmpty()
-
-
 # ---------------------------------------------------------------- weak components
 
 def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -33,19 +28,20 @@ def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     ).where(F.col("hi") != F.col("lo")).distinct()
     e = materialize(e)
-    while True:
-        large = _large_star(e)
-        small = materialize(_small_star(materialize(large)))
-        if _same(small, e):
-            e = small
-            break
-        e = small
+    while not _all_stars(e):
+        e = materialize(_small_star(materialize(_large_star(e))))
     labels = e.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("component"))
     return vertices.select("id").join(labels, "id", "left").select(
         "id", F.coalesce(F.col("component"), F.col("id")).alias("component")
     )
 
 
+def _all_stars(e: DataFrame) -> bool:
+    """Whether every vertex has one centre only, and each centre is its own."""
+    centres = e.select(F.col("hi").alias("v"), "lo").unionByName(e.select(F.col("lo").alias("v"), "lo"))
+    return centres.groupBy("v").agg(F.min("lo").alias("a"), F.max("lo").alias("b")).where("a < b").isEmpty()
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
