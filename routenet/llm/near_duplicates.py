@@ -101,12 +101,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     across = _pairs(split.where("grp <> top").join(others, "gram").where("grp <> other_grp"), percent)
     more = materialize(_verified(
         materialize(across.join(star, ["a", "b"], "left_anti"), "other-pairs"), rows, members, percent), "more-links")
-    edges = groups.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionByName(
-        more.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    joined = weak_components(classes, edges)
+    # Groups joined by these links become one component.
+    of_group = groups.withColumnRenamed("id", "set_id")
+    whole = weak_components(
+        groups.select(F.col("component").alias("id")).distinct(),
+        _joined(more, of_group, "component").select(F.col("x").alias("src"), F.col("y").alias("dst")))
+    joined = of_group.join(whole.withColumnsRenamed({"component": "whole", "id": "component"}), "component").select(
+        "set_id", F.col("whole").alias("component"))
 
     first = members.where("n > 0").groupBy("set_id").agg(F.min("id").alias("first"))
-    named = first.join(joined.select(F.col("id").alias("set_id"), "component"), "set_id", "left").withColumn(
+    named = first.join(joined, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
     of_set = named.join(names, "component").select("set_id", "component_id")
