@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from routenet.functions.text import PANDAS_NULL_TOKENS
 from routenet.plans import build as B
 from routenet.plans import cleaning as C
+from routenet.plans import distances as D
 from routenet.plans import graphs as G
 from routenet.plans import integrity as V
 from routenet.plans import profiling as P
 from routenet.plans import rankings as Q
 from routenet.plans import reachability as R
+from routenet.plans import repairs
 from routenet.plans import traffic as T
 from routenet.plans.network import Network, load_network
 from routenet.schema import FEED_COLUMNS, TABLES
-from routenet.session import checkpoint_dir, scratch_path
+from routenet.session import checkpoint_dir, materialize, scratch_path
 from routenet.sources.feeds import feed_version, has_parquet_feed, read_any_feed
 from routenet.streaming.routes import (
     RouteStreamCleaner, StreamTables, read_clean_routes, read_quarantine, read_traffic, run_to_completion,
@@ -197,6 +199,27 @@ def unmatched_country_names(spark: SparkSession, feed_dir: str) -> DataFrame:
     return P.unmatched_country_names(net_of(spark, feed_dir))
 
 
+def profile_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First look at the raw feeds: per column, missing and distinct values, the commonest and the first five."""
+    return P.profile_feeds({f: read_any_feed(spark, feed_dir, f) for f in FEED_COLUMNS})
+
+
+def airport_timezone_check(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Airports whose UTC offset disagrees with that of most airports in the same time zone."""
+    return P.airport_timezone_check(net_of(spark, feed_dir))
+
+
+def recover_rejected_routes(spark: SparkSession, feed_dir: str, report: str | None = None) -> DataFrame:
+    """Rejected routes that become valid when missing or unknown ids are looked up by their codes.
+    The rows that stay rejected are written as Parquet to ``report``, by default a fresh
+    folder in the checkpoint area."""
+    rows = materialize(repairs.repair_rejected_routes(net_of(spark, feed_dir)), "repaired-routes")
+    rows.where("NOT recovered").drop("recovered").write.mode("errorifexists").parquet(
+        report or scratch_path(spark, "unrecovered-routes"))
+    return rows.where("recovered").select(
+        "feed_row", "airline_id", "source_airport_id", "destination_airport_id", "stops", "equipment", "filled_ids")
+
+
 # ---------------------------------------------------------------- network questions
 
 def country_aviation_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -302,6 +325,22 @@ def airport_rank(spark: SparkSession, feed_dir: str) -> DataFrame:
     return G.airport_rank(net_of(spark, feed_dir))
 
 
+def hub_dependence(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per departing airport: the share of its one-stop reach with a single stopover, and its main hub."""
+    return R.hub_dependence(net_of(spark, feed_dir))
+
+
+def route_lengths(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Great-circle length of every route, with the total of its airline."""
+    return D.route_lengths(net_of(spark, feed_dir))
+
+
+def shortest_journeys(spark: SparkSession, feed_dir: str, start_iata: str | None = None) -> DataFrame:
+    """Shortest journey in kilometres, with its stopovers, from the start code to every airport in reach."""
+    net = net_of(spark, feed_dir)
+    return D.shortest_journeys(net, _start_code(net, start_iata))
+
+
 # ---------------------------------------------------------------- full traffic tables
 
 def airport_degrees(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from routenet.functions.text import clean_text
 from routenet.operators.fields import clean_fields
 from routenet.plans import cleaning as C
 from routenet.plans.network import Network
+from routenet.schema import FEED_COLUMNS
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -105,3 +106,56 @@ def unmatched_country_names(net: Network) -> DataFrame:
 def clean_countries_pandas_preset(country_feed_with_preset_tokens: DataFrame) -> DataFrame:
     """The country table from a feed read with the pandas-compatible null tokens."""
     return C.clean_countries(country_feed_with_preset_tokens)
+
+
+def _profile_columns(df: DataFrame, feed: str, preview: int) -> DataFrame:
+    names = FEED_COLUMNS[feed]
+
+    def fields(rows: DataFrame) -> DataFrame:
+        return rows.select("feed_row", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in names])).alias("f")
+        ).select("feed_row", "f.*")
+
+    values = (
+        fields(df).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("column_name").agg(
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing_values"),
+            F.count("value").alias("distinct_values"),
+            F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("n"), "value"))).alias("top"))
+    )
+    first = fields(df.orderBy("feed_row").limit(preview)).groupBy("column_name").agg(
+        F.array_sort(F.collect_list(F.struct("feed_row", "value"))).alias("first"))
+    total = df.agg(F.count(F.lit(1)).alias("total_rows")).select(
+        "total_rows", F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+    none = F.lit(0).cast("bigint")
+    return total.join(values, "column_name", "left").join(first, "column_name", "left").select(
+        F.lit(feed).alias("feed"), "column_name", "total_rows",
+        F.coalesce("missing_values", none).alias("missing_values"),
+        F.coalesce("distinct_values", none).alias("distinct_values"),
+        F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), none).alias("top_count"),
+        F.coalesce(F.col("first.value"), F.array().cast("array<string>")).alias("first_values"))
+
+
+def profile_feeds(feeds: dict[str, DataFrame], preview: int = 5) -> DataFrame:
+    """One row per column of each feed: how full and varied it is, its commonest value (ties
+    to the first in binary order) and its values on the first ``preview`` rows in feed order."""
+    return reduce(lambda a, b: a.unionByName(b), [_profile_columns(df, feed, preview) for feed, df in feeds.items()])
+
+
+def airport_timezone_check(net: Network) -> DataFrame:
+    """Airports whose UTC offset isn't the one that most airports of their time zone have.
+
+    ``zone_offset`` is NULL, and all airports of the zone are listed, if several offsets tie.
+    """
+    zone, offset = "tz_database_time_zone", "timezone_offset"
+    airports = net.airport.where(F.col(zone).isNotNull() & F.col(offset).isNotNull()).select("airport_id", zone, offset)
+    offsets = airports.groupBy(zone, offset).agg(F.count(F.lit(1)).alias("airports_with_offset"))
+    # The largest and the smallest of the commonest offsets are the same if there is only one.
+    zones = offsets.groupBy(zone).agg(
+        F.sum("airports_with_offset").alias("airports_in_zone"),
+        F.max(F.struct("airports_with_offset", F.col(offset).alias("o"))).alias("high"),
+        F.max(F.struct("airports_with_offset", (-F.col(offset)).alias("o"))).alias("low"),
+    ).select(zone, "airports_in_zone", F.when(F.col("high.o") == -F.col("low.o"), F.col("high.o")).alias("zone_offset"))
+    odd = offsets.join(zones, zone).where(F.col("zone_offset").isNull() | (F.col(offset) != F.col("zone_offset")))
+    return airports.join(odd, [zone, offset]).select(
+        "airport_id", zone, offset, "zone_offset", "airports_in_zone", "airports_with_offset")
