@@ -12,8 +12,9 @@ least ``percent`` (80).  Links are found by prefix filtering:
    equal ranges of the hash, then the sets are intersected.
 
 To keep a large group of copies from making all its pairs, the classes that share a shingle
-are first compared with one of them only.  Afterwards just pairs of classes that are not yet
-connected are compared, so no link between different groups is missed.
+are first compared with one of them only, then with ``MORE_STARS`` others in turn.  Afterwards
+all pairs of classes that are not yet connected are compared, so no link between different
+groups is missed.
 
 A document is in the component of all documents it can reach by links, named by its smallest
 id.  A text without words has no shingles and links with nothing; fewer than five words are one
@@ -35,7 +36,8 @@ from routenet.llm.text import shingles, word_hashes
 from routenet.operators.graph import weak_components
 from routenet.session import materialize
 
-SKETCH_BITS, BLOCK_BITS = 20, 13
+SKETCH_BITS, BLOCK_BITS = 22, 13
+MORE_STARS = 2
 #: Equal ranges of the hash, whose shingle counts stand for a set in the suffix filter.
 RANGES = 32
 _BOUNDS = np.arange(1, RANGES, dtype=np.uint64) << np.uint64(64 - RANGES.bit_length() + 1)
@@ -86,31 +88,35 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ), "gram"), percent), "star-pairs")
     links = materialize(_verified(star, rows, members, percent), "star-links")
     classes = met.select(F.col("set_id").alias("id")).distinct()
-    groups = materialize(weak_components(classes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "groups")
-
-    # Then only pairs between groups: rows outside a shingle's largest group against all others.
-    placed = materialize(met.join(groups.select(F.col("id").alias("set_id"), F.col("component").alias("grp")), "set_id"), "placed")
-    largest = (
-        placed.groupBy("gram", "grp").agg(F.count("*").alias("k"))
-        .groupBy("gram").agg(F.max(F.struct("k", "grp")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    )
-    split = placed.join(largest.select("gram", F.col("top.grp").alias("top")), "gram")
-    split = materialize(split, "split-grams")
-    others = split.select(
-        "gram", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("grp").alias("other_grp"))
-    across = _pairs(split.where("grp <> top").join(others, "gram").where("grp <> other_grp"), percent)
-    more = materialize(_verified(
-        materialize(across.join(star, ["a", "b"], "left_anti"), "other-pairs"), rows, members, percent), "more-links")
-    # Groups joined by these links become one component.
-    of_group = groups.withColumnRenamed("id", "set_id")
-    whole = weak_components(
-        groups.select(F.col("component").alias("id")).distinct(),
-        _joined(more, of_group, "component").select(F.col("x").alias("src"), F.col("y").alias("dst")))
-    joined = of_group.join(whole.withColumnsRenamed({"component": "whole", "id": "component"}), "component").select(
-        "set_id", F.col("whole").alias("component"))
+    groups = materialize(weak_components(
+        classes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("id", "set_id"), "groups")
+
+    # Then only classes of different groups: first some more stars, at last all that are left.
+    placed, compared = met.join(groups.withColumnRenamed("component", "grp"), "set_id"), star
+    for number in range(MORE_STARS + 1):
+        split = materialize(_split(materialize(placed, "placed")), "split-grams")
+        others = split.where("grp <> top")
+        if number < MORE_STARS:
+            others = others.groupBy("gram").agg(
+                F.min(F.struct(F.xxhash64("set_id", F.lit(number)), "set_id", "n", "place", "grp")).alias("c")).select("gram", "c.*")
+        others = others.select(
+            "gram", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"),
+            F.col("grp").alias("other_grp"))
+        pairs = _pairs(split.join(others, "gram").where("grp <> other_grp"), percent)
+        pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti"), "other-pairs")
+        compared = compared.unionByName(pairs)
+        more = materialize(_verified(pairs, rows, members, percent), "more-links")
+        # Groups joined by these links become one.
+        whole = materialize(weak_components(
+            groups.select(F.col("component").alias("id")).distinct(),
+            _joined(more, groups, "component").select(F.col("x").alias("src"), F.col("y").alias("dst")),
+        ).select(F.col("id").alias("grp"), F.col("component").alias("whole")), "whole-groups")
+        groups = materialize(groups.join(whole, groups["component"] == whole["grp"]).select(
+            "set_id", F.col("whole").alias("component")), "groups")
+        placed = split.drop("top").join(whole, "grp").drop("grp").withColumnRenamed("whole", "grp")
 
     first = members.where("n > 0").groupBy("set_id").agg(F.min("id").alias("first"))
-    named = first.join(joined, "set_id", "left").withColumn(
+    named = first.join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
     of_set = named.join(names, "component").select("set_id", "component_id")
@@ -149,28 +155,38 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names=names)
     blocks = counts.reshape(-1, 1 << BLOCK_BITS)
     used = np.flatnonzero(blocks.any(axis=1))
+    data = [_packed(blocks[i]) for i in used]
     nothing = pa.nulls(len(used), pa.int64())
     yield pa.RecordBatch.from_arrays(
-        [nothing, nothing, nothing, pa.nulls(len(used), pa.binary()), pa.array(used.astype(np.int32)), pa.array([blocks[i].tobytes() for i in used], pa.binary())],
+        [nothing, nothing, nothing, pa.nulls(len(used), pa.binary()), pa.array(used.astype(np.int32)), pa.array(data, pa.binary())],
         names=names)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """The counts of a block in the smallest integer type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) >> BLOCK_BITS}").astype(np.uint64)
+
+
 def _frequencies(parts: DataFrame):
-    """Broadcast counts of all tasks together; their number is fixed."""
+    """Broadcast logarithms of the counts of all tasks together; their number is fixed."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, own in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                total[block] = total.get(block, 0) + np.frombuffer(own, np.uint32).astype(np.uint64)
+                total[block] = total.get(block, 0) + _unpacked(own)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([*total], pa.int32()), pa.array([v.tobytes() for v in total.values()], pa.binary())],
+            [pa.array([*total], pa.int32()), pa.array([_packed(v) for v in total.values()], pa.binary())],
             names=["block", "counts"])
 
-    counts = np.zeros((1 << SKETCH_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint64)
+    order = np.zeros((1 << SKETCH_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint16)
     for block, own in parts.repartition("block").mapInArrow(add, "block int, counts binary").collect():
-        counts[block] = np.frombuffer(own, np.uint64)
-    return parts.sparkSession.sparkContext.broadcast(counts.ravel())
+        order[block] = np.log2(_unpacked(own) + 1.0) * 1000
+    return parts.sparkSession.sparkContext.broadcast(order.ravel())
 
 
 def _sets_of(rows: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -193,6 +209,15 @@ def _sets_of(rows: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame
     return materialize(known.dropDuplicates(["set_id"]), "candidate-sets")
 
 
+def _split(placed: DataFrame) -> DataFrame:
+    """The rows of shingles that several groups share, with the largest of these groups as ``top``."""
+    largest = (
+        placed.groupBy("gram", "grp").agg(F.count("*").alias("k"))
+        .groupBy("gram").agg(F.max(F.struct("k", "grp")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
+    )
+    return placed.join(largest.select("gram", F.col("top.grp").alias("top")), "gram")
+
+
 def _pairs(met: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs ``a < b`` whose sizes and shared position still allow the similarity."""
     rest = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")).cast("long")
