@@ -4,8 +4,9 @@ A seed is the hash of the words that a fixed mask selects from a short window; t
 its other positions are ignored.  A passage in which single words were replaced therefore
 still shares seeds with its source, up to every third word.  The seeds of all benchmark items
 are joined with those of all documents.  Each shared seed proves that the words under its mask
-are equal, so the overlap of a document and an item is the number of the item's words that are
-proved that way.  It is reported when it covers ``percent`` of the item or ``enough_words`` words.
+are equal.  Seeds of an item and a document belong to one passage when they lie at the same
+distance from each other in both, so the overlap is the largest number of the item's words that one
+passage proves.  It is reported when it covers ``percent`` of the item or ``enough_words`` words.
 
 A filter of fixed size drops nearly all document seeds that no item has before the join.  Items
 and texts shorter than the shortest mask (six words), NULL texts among them, match nothing.
@@ -72,31 +73,33 @@ def overlaps(
 
     def document_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
+            rows, found, places = [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 words = word_hashes(text)
                 for m in range(len(MASKS)):
                     own = _seeds(words, m)
-                    if len(own := np.unique(own[may_match(passes.value, own)])):
-                        rows.append(np.full(len(own), i))
-                        found.append(own)
+                    if len(at := np.flatnonzero(may_match(passes.value, own))):
+                        rows.append(np.full(len(at), i))
+                        found.append(own[at])
+                        places.append(at)
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(found))],
-                    names=["id", "seed"])
+                    [batch.column("id").take(pa.array(np.concatenate(rows))),
+                     pa.array(np.concatenate(found)), pa.array(np.concatenate(places))],
+                    names=["id", "seed", "at"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    hits = rows.mapInArrow(document_seeds, f"id {id_type}, seed long")
+    hits = rows.mapInArrow(document_seeds, f"id {id_type}, seed long, at long")
     # The set is bounded by the item's own length.
-    proved = hits.join(seeds, "seed").groupBy("id", "item_id").agg(
+    proved = hits.join(seeds, "seed").groupBy("id", "item_id", (F.col("at") - F.col("start")).alias("offset")).agg(
         F.collect_set(F.struct("mask", "start")).alias("seeds"), F.max("item_words").alias("item_words"))
     offsets = F.array(*(F.array(*(F.lit(j) for j, used in enumerate(m) if used == "1")) for m in MASKS))
     positions = F.flatten(F.transform("seeds", lambda s: F.transform(offsets[s["mask"]], lambda j: s["start"] + j)))
     matched = proved.withColumn("matched_words", F.size(F.array_distinct(positions)).cast("long"))
     return matched.where(
         (F.col("matched_words") >= enough_words) | (100 * F.col("matched_words") >= percent * F.col("item_words"))
-    ).select("id", "item_id", "matched_words", "item_words")
+    ).groupBy("id", "item_id").agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words"))
 
 
 def drop_overlapping(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
