@@ -1,16 +1,19 @@
-"""Benchmark decontamination with spaced seeds.
+"""Benchmark decontamination: spaced seeds find passages, and their words are then compared.
 
 A seed is the hash of the words that a fixed mask selects from a short window; the words at
 its other positions are ignored.  A passage in which single words were replaced therefore
-still shares seeds with its source, up to every third word.  The seeds of all benchmark items
-are joined with those of all documents.  Each shared seed proves that the words under its mask
-are equal.  Seeds of an item and a document belong to one passage when they lie at the same
-distance from each other in both, so the overlap is the largest number of the item's words that one
-passage proves.  It is reported when it covers ``percent`` of the item or ``enough_words`` words.
-
-A filter of fixed size drops nearly all document seeds that no item has before the join.  Items
-and texts shorter than the shortest mask (six words), NULL texts among them, match nothing.
-Equal items are reported each.
+still shares seeds with its source.  The seeds of all benchmark items are joined with those of
+all documents.  Each shared seed lines an item up with a place of a document, and there all words
+of the item are compared with those of the document.  Where words were added or left out, the
+seeds around them lie up to ``SLACK`` words apart and count as one passage.
+
+A passage is reported when it equals ``percent`` of the item's words or ``enough_words`` of them.
+For the second limit, equal words count only in stretches of ``LEAST`` or more with at most
+``GAP`` differing words between neighbours: a long item has single words in common with any text.
+
+A filter of fixed size drops nearly all document seeds that no item has before the join, and of
+the documents only the words around the others are kept.  Items and texts shorter than the
+shortest mask (five words), NULL texts among them, match nothing.  Equal items are reported each.
 """
 
 from __future__ import annotations
@@ -19,14 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routenet.llm.bit_filter import key_filter, may_match
 from routenet.llm.text import mix, word_hashes
+from routenet.session import materialize
 
-#: Six words each: next to each other, around one ignored word, and around every third.
-MASKS = ("111111", "1110111", "11011011")
+#: Next to each other, around one ignored word, and around every third.
+MASKS = ("11111", "1110111", "11011011")
+SLACK, GAP, LEAST = 3, 3, 5
+#: Offsets that are compared together; it bounds the words that one comparison needs.
+SPAN = 64
 
 
 def _seeds(words: np.ndarray, mask: int) -> np.ndarray:
@@ -42,64 +50,123 @@ def _seeds(words: np.ndarray, mask: int) -> np.ndarray:
     return h.view(np.int64)
 
 
+def _equal_words(item: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """For each offset and those up to ``SLACK`` after it: the equal words, and those in stretches.
+
+    The item's first word stands at the offset in ``words``.
+    """
+    equal = np.zeros((len(offsets), len(item)), bool)
+    for own, offset in zip(equal, offsets, strict=True):
+        start, end = max(0, -offset), min(len(item), len(words) - offset)
+        own[start:end] = item[start:end] == words[start + offset:end + offset]
+    for i, last in enumerate(np.searchsorted(offsets, offsets + SLACK, "right")):
+        at = np.flatnonzero(equal[i:last].any(axis=0))
+        stretches = np.diff(np.flatnonzero(np.concatenate([[True], np.diff(at) > GAP + 1, [True]])))
+        yield len(at), int(stretches[stretches >= LEAST].sum())
+
+
 def overlaps(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", percent: int = 80, enough_words: int = 13,
 ) -> DataFrame:
-    """``id, item_id, matched_words, item_words`` of every document and item that overlap."""
+    """``id, item_id, matched_words, item_words`` of every document and item that overlap.
+
+    ``matched_words`` is that of the passage with the most.
+    """
+
+    def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            words = [word_hashes(t) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(row, row + len(words)), pa.int64()), batch.column("item_id"),
+                 pa.array([w.tobytes() for w in words], pa.binary()), pa.array(map(len, words), pa.int64())],
+                names=["item", "item_id", "item_text", "item_words"])
+            row += len(words)
 
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, seeds, starts, masks, sizes = [], [], [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                words = word_hashes(text)
-                for m in range(len(MASKS)):
-                    own = _seeds(words, m)
-                    rows.append(np.full(len(own), i))
-                    seeds.append(own)
-                    starts.append(np.arange(len(own), dtype=np.int32))
-                    masks.append(np.full(len(own), m, np.int32))
-                    sizes.append(np.full(len(own), len(words)))
-            if rows:
+            for item, text in zip(batch.column("item"), batch.column("item_text").to_pylist(), strict=True):
+                own = [_seeds(np.frombuffer(text, np.uint64), m) for m in range(len(MASKS))]
+                starts = np.concatenate([np.arange(len(s)) for s in own])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("item_id").take(pa.array(np.concatenate(rows))),
-                     *(pa.array(np.concatenate(x)) for x in (seeds, starts, masks, sizes))],
-                    names=["item_id", "seed", "start", "mask", "item_words"])
+                    [pa.repeat(item, len(starts)), pa.array(np.concatenate(own)), pa.array(starts)], names=["item", "seed", "start"])
 
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
     item_type = items.schema["item_id"].dataType.simpleString()
-    seeds = items.mapInArrow(item_seeds, f"item_id {item_type}, seed long, start int, mask int, item_words long")
+    items = materialize(items.mapInArrow(
+        item_words, f"item long, item_id {item_type}, item_text binary, item_words long"), "benchmark-items")
+    seeds = materialize(items.select("item", "item_text").mapInArrow(item_seeds, "item long, seed long, start long"), "benchmark-seeds")
     passes = key_filter(seeds, "seed")
+    longest = items.agg(F.max("item_words")).first()[0] or 0
 
-    def document_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def document_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows, found, places = [], [], []
+            rows, texts, found, places = [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 words = word_hashes(text)
-                for m in range(len(MASKS)):
-                    own = _seeds(words, m)
-                    if len(at := np.flatnonzero(may_match(passes.value, own))):
-                        rows.append(np.full(len(at), i))
-                        found.append(own[at])
-                        places.append(at)
+                own = [_seeds(words, m) for m in range(len(MASKS))]
+                hits = [np.flatnonzero(may_match(passes.value, s)) for s in own]
+                at = np.concatenate(hits)
+                if not len(at):
+                    continue
+                order = np.argsort(at, kind="stable")
+                at, own = at[order], np.concatenate([s[h] for s, h in zip(own, hits, strict=True)])[order]
+                # An item reaches at most its length to either side of a hit.
+                cuts = np.flatnonzero(np.diff(at) > 2 * longest) + 1
+                for places_here, seeds_here in zip(np.split(at, cuts), np.split(own, cuts), strict=True):
+                    start = max(0, int(places_here[0]) - longest)
+                    rows.append(i)
+                    texts.append(words[start:int(places_here[-1]) + longest].tobytes())
+                    found.append(seeds_here)
+                    places.append(places_here - start)
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(np.concatenate(rows))),
-                     pa.array(np.concatenate(found)), pa.array(np.concatenate(places))],
-                    names=["id", "seed", "at"])
+                    [pa.array(range(row, row + len(rows)), pa.int64()), batch.column("id").take(pa.array(rows)),
+                     pa.array(texts, pa.binary()), pa.array(found, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64()))],
+                    names=["passage", "id", "words", "seeds", "places"])
+                row += len(rows)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    hits = rows.mapInArrow(document_seeds, f"id {id_type}, seed long, at long")
-    # The set is bounded by the item's own length.
-    proved = hits.join(seeds, "seed").groupBy("id", "item_id", (F.col("at") - F.col("start")).alias("offset")).agg(
-        F.collect_set(F.struct("mask", "start")).alias("seeds"), F.max("item_words").alias("item_words"))
-    offsets = F.array(*(F.array(*(F.lit(j) for j, used in enumerate(m) if used == "1")) for m in MASKS))
-    positions = F.flatten(F.transform("seeds", lambda s: F.transform(offsets[s["mask"]], lambda j: s["start"] + j)))
-    matched = proved.withColumn("matched_words", F.size(F.array_distinct(positions)).cast("long"))
-    return matched.where(
-        (F.col("matched_words") >= enough_words) | (100 * F.col("matched_words") >= percent * F.col("item_words"))
-    ).groupBy("id", "item_id").agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words"))
+    passages = materialize(rows.mapInArrow(
+        document_passages, f"passage long, id {id_type}, words binary, seeds array<long>, places array<long>"), "passages")
+    hits = passages.select("passage", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
+    offset = F.col("offset")
+    # Two spans hold an offset near their border, so each has all offsets up to SLACK after its own.
+    lined_up = (
+        hits.select("passage", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place")).join(seeds, "seed")
+        .select("passage", "item", (F.col("place") - F.col("start")).alias("offset"))
+        .select("passage", "item", "offset", F.explode(F.array_distinct(F.array(
+            F.floor(offset / SPAN), F.floor((offset - SLACK) / SPAN)))).alias("span"))
+        .groupBy("passage", "item", "span").agg(F.collect_set("offset").alias("offsets"))  # at most SPAN + SLACK
+    )
+    first = F.greatest(F.array_min("offsets"), F.lit(0))
+    size = F.array_max("offsets") + F.col("item_words") - first
+    pairs = lined_up.join(items, "item").join(passages.select("passage", "id", "words"), "passage").select(
+        "id", "item_id", "item_words", "item_text", F.transform("offsets", lambda o: o - first).alias("offsets"),
+        F.col("words").substr((8 * first + 1).cast("int"), (8 * size).cast("int")).alias("words"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, matched = [], []
+            columns = (batch.column(c).to_pylist() for c in ("item_text", "words", "offsets"))
+            for i, (item, words, offsets) in enumerate(zip(*columns, strict=True)):
+                item = np.frombuffer(item, np.uint64)
+                found = [n for n, close in _equal_words(item, np.frombuffer(words, np.uint64), np.sort(offsets))
+                         if close >= enough_words or 100 * n >= percent * len(item)]
+                if found:
+                    kept.append(i)
+                    matched.append(max(found))
+            at = pa.array(kept, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(at), batch.column("item_id").take(at), pa.array(matched, pa.int64()),
+                 batch.column("item_words").take(at)], names=["id", "item_id", "matched_words", "item_words"])
+
+    found = pairs.mapInArrow(compare, f"id {id_type}, item_id {item_type}, matched_words long, item_words long")
+    return found.groupBy("id", "item_id").agg(
+        F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words"))
 
 
 def drop_overlapping(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
