@@ -4,8 +4,11 @@ E-mail addresses, IP addresses, card and phone numbers are found by fixed patter
 entities are the seeds of a bootstrap: the words around them are lexical patterns, and every
 other identifier-like token (with four digits or more, or an ``@``) is a candidate.  Spark
 scores the graph of patterns and instances in turn.  A pattern is trusted by the share of its
-instances that are known, and an instance by the patterns it occurs with.  Candidates above
-``confidence`` join the known ones and are reported as entities of their pattern's kind.
+labelled instances that are of one kind, and an instance by the patterns it occurs with.  Labelled
+are the known entities and tokens that clearly are none, such as years, dates, amounts and codes;
+a candidate counts neither for nor against a pattern until it is labelled, however common
+it is.  Candidates above ``confidence`` join the known ones and are reported as entities of their
+pattern's kind.
 
 Positions are counted in code points, the end exclusive.  NULL counts as the empty text; rows
 with a NULL or repeated id are each reported.
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from routenet.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
+OTHER = "other"  # the label of tokens that are no entity
 CONTEXT_CHARS = 60
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,6 +37,12 @@ _DIGITS = re.compile(r"[0-9]+")
 _IP = re.compile(r"[0-9]+\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_PLAIN_NUMBER = re.compile(
+    r"1[0-9]{3}|20[0-9]{2}"  # years
+    r"|[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}(?:T[0-9:.]+Z?)?|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4}"  # dates
+    r"|(?:1[0-9]{3}|20[0-9]{2})[-/–](?:[0-9]{2}|1[0-9]{3}|20[0-9]{2})"  # spans of years
+    r"|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]{1,3}(?:\.[0-9]{3})*,[0-9]{1,2}|[0-9]+\.[0-9]{1,2}")  # amounts
+_DOMAIN_END = re.compile(r"\.[A-Za-z]{2,}$")
 _WORD = re.compile(r"[^\W\d_]+|[=:#]")
 
 Span = tuple[int, int]
@@ -99,6 +109,14 @@ def _tokens(text: str) -> Iterator[Span]:
             yield start, end
 
 
+def _no_entity(text: str, start: int, end: int) -> bool:
+    """Whether a token is a year, date or amount, or a code with letters that can't be an address."""
+    token = text[start:end]
+    if any(c.isalpha() for c in token) and not _PLAIN_NUMBER.fullmatch(token):
+        return "@" not in token and not _DOMAIN_END.search(token)
+    return bool(_PLAIN_NUMBER.fullmatch(token)) or text[max(0, start - 1):start] in ("$", "€", "£") or text[end:end + 1] == "%"
+
+
 def _contexts(text: str, start: int, end: int) -> list[str]:
     """Lexical patterns of a mention: the word before, the two before, and the words on both sides."""
     kind = "word" if any(c.isalpha() for c in text[start:end]) else "number"
@@ -131,7 +149,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 while i < len(taken) and taken[i][1] <= start:
                     i += 1
                 if i == len(taken) or taken[i][0] >= end:
-                    spans.append((None, start, end))
+                    spans.append((OTHER if _no_entity(text, start, end) else None, start, end))
             values = pd.util.hash_array(pd.array([text[s:e].lower() for _, s, e in spans], dtype=object).to_numpy(), categorize=False)
             out.append([{"kind": k, "start": s, "end": e, "value": v, "contexts": _contexts(text, s, e)}
                         for (k, s, e), v in zip(spans, values.view("int64").tolist(), strict=True)])
@@ -156,7 +174,7 @@ def find_entities(
         single.where("kind is null").drop("kind").join(known, "value")
         .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("new"))  # bounded by one text
     )
-    base = F.transform(F.filter("mentions", lambda m: m["kind"].isNotNull()),
+    base = F.transform(F.filter("mentions", lambda m: m["kind"] != OTHER),
                        lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
     every = F.concat("base", F.coalesce("new", F.slice("base", 1, 0)))
     return found.withColumn("base", base).join(new, "row", "left").select(
@@ -173,11 +191,12 @@ def _bootstrap(edges: DataFrame, rounds: int, confidence: float, support: int) -
     """``value, kind`` of the candidates that trusted patterns find."""
     seeds = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     links = edges.select("value", "context").distinct()
-    sizes = links.groupBy("context").agg(F.count("*").alias("all"))
     found = seeds.limit(0)
     for _ in range(rounds):
+        labelled = seeds.unionByName(found)
+        sizes = links.join(labelled.select("value").distinct(), "value").groupBy("context").agg(F.count("*").alias("all"))
         trusted = (
-            links.join(seeds.unionByName(found), "value").groupBy("context", "kind")
+            links.join(labelled, "value").groupBy("context", "kind")
             .agg(F.sum("score").alias("sum"), F.count("*").alias("n")).where(F.col("n") >= support)
             .join(sizes, "context").select("context", "kind", (F.col("sum") / (F.col("all") + 1)).alias("trust"))
         )
@@ -185,7 +204,7 @@ def _bootstrap(edges: DataFrame, rounds: int, confidence: float, support: int) -
         best = scored.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("b")).select("value", "b.kind", "b.score")
         found = materialize(
             best.where(F.col("score") >= confidence).join(seeds, "value", "left_anti"), "entities")
-    return found.select("value", "kind")
+    return found.where(F.col("kind") != OTHER).select("value", "kind")
 
 
 def count_of(column: str, kind: str) -> Column:
