@@ -190,16 +190,21 @@ def _frequencies(parts: DataFrame):
 
 
 def _sets_of(rows: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The shingle set of one document of every class in the pairs."""
+    """The shingle set of every class in the pairs.
+
+    It is read from the document with the smallest id.  Rows without an id are all read, as
+    they may be the only ones of their class.
+    """
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     one = members.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id"))
-    one = materialize(one.where("id is not null"), "class-documents")
+    one = materialize(one, "class-documents")
     passes = key_filter(one, "id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id")
-            batch = batch.filter(pa.array(may_match(passes.value, ids.fill_null(0).to_numpy())))
+            nameless = ids.is_null().to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(nameless | may_match(passes.value, ids.fill_null(0).to_numpy())))
             sets = [shingles(word_hashes(t)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(_set_id(g)) if len(g) else None for g in sets], pa.int64()),
