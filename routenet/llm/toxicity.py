@@ -28,13 +28,31 @@ from pyspark.sql import functions as F
 
 from routenet.llm.sampling import sample_per_label
 
-#: Terms that can stand for each other in a neutral sentence, by kind.
+#: Terms that can stand for each other in a neutral sentence, by kind; English ones first.
 IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("girl", "boy"),
     ("gay", "straight", "lesbian", "bisexual"),
     ("black", "white", "asian", "latino"),
     ("immigrants", "locals"), ("deaf", "blind", "disabled"),
+    # German
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("muslimisch", "christlich", "jüdisch", "buddhistisch"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"),
+    ("schwul", "lesbisch", "bisexuell", "heterosexuell"),
+    ("schwarze", "weiße"), ("einwanderer", "einheimische"), ("gehörlose", "blinde", "behinderte"),
+    # French
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("fille", "garçon"),
+    ("homosexuel", "lesbienne", "bisexuel", "hétérosexuel"),
+    ("noirs", "blancs", "arabes", "asiatiques"), ("immigrés", "habitants"), ("sourds", "aveugles", "handicapés"),
+    # Spanish
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("chicas", "chicos"), ("chica", "chico"),
+    ("homosexual", "lesbiana", "heterosexual"),
+    ("negros", "blancos", "asiáticos", "latinos"), ("inmigrantes", "vecinos"), ("sordos", "ciegos", "discapacitados"),
 )
 BEGINNINGS = (3, 4, 5, 6)
 PIECE_CHARS = 1 << 20
