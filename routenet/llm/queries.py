@@ -1,18 +1,20 @@
 """The text operators applied to whole tables: one function of ``(spark, folder)`` each.
 
-``folder`` holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+``folder`` holds the Parquet tables ``documents``, ``labels``, ``benchmark``,
+``pages`` and ``embeddings``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routenet.llm import (
-    bpe, decontamination, exact_dedup, language_id, language_model, near_duplicates, personal_data, token_counts,
-    toxicity, warc,
+    bpe, decontamination, exact_dedup, language_id, language_model, library_tokens, near_duplicates, personal_data,
+    token_counts, token_records, toxicity, vector_codes, warc, whitening,
 )
 from routenet.llm.sampling import held_out_rows, training_rows
 from routenet.session import scratch_path
@@ -109,3 +111,36 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(docs, training_rows("doc_id", 7, 2)).select(
         F.col("id").alias("doc_id"), held_out_rows("id", 7, 2).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def vector_codes_and_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codebook indices, with its error and that of all vectors of its label."""
+    rows = table(spark, folder, "embeddings").select(F.struct("vec_id", "label").alias("key"), "embedding")
+    found, books = vector_codes.compress(rows, id_col="key")
+    labelled = found.select("id.vec_id", "id.label", "code", "error")
+    by_label = labelled.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return labelled.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first four principal components, one row each, scaled to unit variance."""
+    found, fitted = whitening.whiten(table(spark, folder, "embeddings"))
+    shares = F.array(*[F.lit(float(e / fitted.trace)) for e in fitted.eigenvalues]).cast("array<double>")
+    return found.select("id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+        "deviation", F.col("value").alias("whitened"), F.get(shares, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids written to binary record files in id order, as read back from them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    encoded = library_tokens.encode(ordered, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    path = scratch_path(spark, "token-records")
+    token_records.write_sequences(encoded, path, token_bytes=2)
+    return token_records.read_sequences(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
