@@ -36,7 +36,7 @@ SHORT_WORD = 48
 NEVER = np.int64(1) << np.int64(40)
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     moved = [b for b in range(256) if b not in plain]
@@ -48,7 +48,7 @@ class ByteBpe:
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        model, to_byte = spec["model"], _byte_characters()
+        model, to_byte = spec["model"], byte_characters()
         as_bytes = {t: bytes(to_byte[c] for c in t) for t in model["vocab"]}
         self.special = {a["content"]: a["id"] for a in spec.get("added_tokens") or []}
         size = 1 + max([*model["vocab"].values(), *self.special.values()])

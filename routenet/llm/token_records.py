@@ -37,6 +37,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 from pyspark.sql.types import StructType
 
 from routenet.llm.crc32c import checksums, masked
+from routenet.llm.text import slices
 
 SCHEMA = "id long, start long, n_tokens long, token_ids binary"
 MANIFEST = "_files.json"
@@ -86,7 +87,7 @@ class TokenWriter(DataSourceArrowWriter):
             files[-1] |= {"records": len(sizes), "bytes": total, "tokens": (total - FRAME * len(sizes)) // self.width}
 
         for batch in iterator:
-            for part in _pieces(batch):
+            for part in slices(batch, "token_ids", BATCH_BYTES):
                 if out and sum(sizes) >= self.file_bytes:
                     close()
                     out = None
@@ -114,16 +115,6 @@ class TokenWriter(DataSourceArrowWriter):
             store.delete_file(f"{root}/{f['name']}.index")
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices whose tokens take about ``BATCH_BYTES``, or a single row if it is longer."""
-    lengths = batch.column("token_ids").fill_null(b"").to_pylist()
-    group = np.cumsum([len(x) for x in lengths]) // BATCH_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
-    for start, end in zip(cuts, cuts[1:], strict=False):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 # ---------------------------------------------------------------- reading
 
 @dataclass
