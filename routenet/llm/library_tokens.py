@@ -29,7 +29,7 @@ from routenet.llm.bpe import byte_characters
 from routenet.llm.text import slices
 
 #: Runs in a generation of what a worker remembers, and bytes of text that it takes at a time.
-RECENT_RUNS, SLICE_BYTES = 200_000, 4 << 20
+RECENT_RUNS, SLICE_BYTES = 250_000, 8 << 20
 #: A common splitting rule of tokenizers that drop white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Characters that normalising leaves as they are but for their case, each by itself.
