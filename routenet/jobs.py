@@ -24,9 +24,9 @@ from routenet.plans import integrity as V
 from routenet.plans import profiling as P
 from routenet.plans import rankings as Q
 from routenet.plans import reachability as R
-from routenet.plans import repairs
+from routenet.plans import country_names, refresh, repairs
 from routenet.plans import traffic as T
-from routenet.plans.network import Network, load_network
+from routenet.plans.network import Network, load_network, read_feeds
 from routenet.schema import FEED_COLUMNS, TABLES
 from routenet.session import checkpoint_dir, materialize, scratch_path
 from routenet.sources.feeds import feed_version, has_parquet_feed, read_any_feed
@@ -58,9 +58,32 @@ def build_network(spark: SparkSession, feed_dir: str, dest: str | None = None) -
     outputs together under ``dest`` or nothing; one row per output with its row count.
     The feeds are always read afresh.  ``dest`` defaults to a folder in the checkpoint area
     that is the same for every build of this feed folder."""
+    return B.build_network(spark, load_network(spark, feed_dir, fresh=True), dest or _published(spark, feed_dir))
+
+
+def _published(spark: SparkSession, feed_dir: str) -> str:
+    """Where the network of a feed folder is published if the caller names no place."""
     place = hashlib.sha256(feed_dir.rstrip("/").encode()).hexdigest()[:16]
-    dest = dest or f"{checkpoint_dir(spark).rstrip('/')}/routenet-published-{place}"
-    return B.build_network(spark, load_network(spark, feed_dir, fresh=True), dest)
+    return f"{checkpoint_dir(spark).rstrip('/')}/routenet-published-{place}"
+
+
+def refresh_network(spark: SparkSession, feed_dir: str, dest: str | None = None) -> DataFrame:
+    """Take in a new delivery of the feeds: it replaces the set published under ``dest`` (by default
+    where ``build_network`` publishes this folder) if it passes all checks.  One row per record that was
+    added, removed or changed."""
+    return refresh.refresh_network(spark, read_feeds(spark, feed_dir), dest or _published(spark, feed_dir))
+
+
+def repair_network(spark: SparkSession, feed_dir: str, dest: str | None = None, review: str | None = None) -> DataFrame:
+    """Fill in country codes and route ids where the feeds leave no doubt, and publish the network anew.
+    One row per output with its rows before and after.  Every filled value is written as Parquet to
+    ``review``, by default a fresh folder in the checkpoint area; ``dest`` is as for ``build_network``."""
+    net = net_of(spark, feed_dir)
+    repaired, filled = repairs.repaired_network(net)
+    filled.write.mode("errorifexists").parquet(review or scratch_path(spark, "filled-values"))
+    before = V.row_counts({**net.tables(), **net.reports()}, label="name").withColumnRenamed("row_count", "rows_before")
+    after = B.build_network(spark, repaired, dest or _published(spark, feed_dir)).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "name")
 
 
 def export_network_csv(spark: SparkSession, feed_dir: str, dest: str | None = None) -> DataFrame:
@@ -199,6 +222,11 @@ def unmatched_country_names(spark: SparkSession, feed_dir: str) -> DataFrame:
     return P.unmatched_country_names(net_of(spark, feed_dir))
 
 
+def suggest_country_names(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """For each country name that matches no country, the countries that it most likely means."""
+    return country_names.suggest_country_names(net_of(spark, feed_dir))
+
+
 def profile_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
     """First look at the raw feeds: per column, missing and distinct values, the commonest and the first five."""
     return P.profile_feeds({f: read_any_feed(spark, feed_dir, f) for f in FEED_COLUMNS})
@@ -325,6 +353,11 @@ def airport_rank(spark: SparkSession, feed_dir: str) -> DataFrame:
     return G.airport_rank(net_of(spark, feed_dir))
 
 
+def airport_clustering(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per airport: its neighbours, and how many pairs of them are linked directly."""
+    return G.airport_clustering(net_of(spark, feed_dir))
+
+
 def hub_dependence(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per departing airport: the share of its one-stop reach with a single stopover, and its main hub."""
     return R.hub_dependence(net_of(spark, feed_dir))
@@ -335,6 +368,11 @@ def route_lengths(spark: SparkSession, feed_dir: str) -> DataFrame:
     return D.route_lengths(net_of(spark, feed_dir))
 
 
+def nearest_alternate_airport(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """For every airport with a position, the nearest other airport that routes serve, and how far it is."""
+    return D.nearest_alternates(net_of(spark, feed_dir))
+
+
 def shortest_journeys(spark: SparkSession, feed_dir: str, start_iata: str | None = None) -> DataFrame:
     """Shortest journey in kilometres, with its stopovers, from the start code to every airport in reach."""
     net = net_of(spark, feed_dir)
@@ -348,6 +386,11 @@ def airport_degrees(spark: SparkSession, feed_dir: str) -> DataFrame:
     return T.airport_degrees(net_of(spark, feed_dir))
 
 
+def traffic_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Departures, destinations and countries reached, with subtotals by country, airport and airline."""
+    return T.traffic_rollup(net_of(spark, feed_dir))
+
+
 def country_pair_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every ordered pair of ISO codes with routes, domestic included: routes, airlines, airport pairs."""
     return Q.country_pair_matrix(net_of(spark, feed_dir))

@@ -38,8 +38,8 @@ def clean_fields(df: DataFrame, fields: list[Field], keep: list[str] = (), prese
     Each stage refers to the previous stage's value once wherever it can (numbers go
     text -> exact decimal -> whole or rounded value, each in one expression), so even
     when the optimizer folds a filter down through the stages the work is not repeated.
-    With ``present=True`` each non-raw field also gets ``<out>__present``: the raw value
-    held non-blank text (so ``present and value is NULL`` means it failed to parse).
+    With ``present=True`` each non-raw field also gets ``<out>__present``: the raw value wasn't
+    missing, though it may be blank (so ``present and value is NULL`` means it failed to parse).
     """
     keep = list(keep)
     raw = [f for f in fields if f.kind == "raw"]
@@ -63,7 +63,7 @@ def clean_fields(df: DataFrame, fields: list[Field], keep: list[str] = (), prese
         else:
             s2_cols.append(exact_decimal(s).alias(f"__v_{f.out}"))
         if present:
-            s2_cols.append(F.coalesce(s != "", F.lit(False)).alias(f"{f.out}__present"))
+            s2_cols.append(s.isNotNull().alias(f"{f.out}__present"))
     s2 = s1.select(*s2_cols)
     # Stage 3: final types.
     out = [F.col(c) for c in keep]

@@ -207,3 +207,25 @@ def page_rank(
         if delta is not None and delta < tolerance:
             break
     return rank
+
+
+# ---------------------------------------------------------------- triangles
+
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """``id, neighbours, triangles`` of every vertex with a neighbour, whatever the edges' direction.
+
+    Each edge points to its end with more neighbours.  A vertex then has few edges going out, also
+    a hub, so the pairs of them that may close a triangle stay below the edges' number to the power 1.5.
+    """
+    pairs = materialize(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).where("a < b").distinct(), "links")
+    ends = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degree = materialize(ends.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("neighbours")), "degrees")
+    rank = {c: degree.select(F.col("id").alias(c), F.struct("neighbours", "id").alias(f"rank_{c}")) for c in "ab"}
+    ranked = pairs.join(rank["a"], "a").join(rank["b"], "b")
+    up = F.col("rank_a") < F.col("rank_b")
+    rising = materialize(ranked.select(
+        F.when(up, F.col("a")).otherwise(F.col("b")).alias("low"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("high")), "rising-links")
+    wedges = rising.select("low", F.col("high").alias("u")).join(rising.select("low", F.col("high").alias("v")), "low").where("u < v")
+    closed = wedges.join(pairs.select(F.col("a").alias("u"), F.col("b").alias("v")), ["u", "v"])
+    triangles = closed.select(F.explode(F.array("low", "u", "v")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    return degree.join(triangles, "id", "left").select("id", "neighbours", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))

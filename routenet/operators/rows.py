@@ -1,8 +1,8 @@
-"""Row shaping: required keys, first-in-order dedup, token explosion, projections."""
+"""Row shaping: required keys, first-in-order dedup, token explosion."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,6 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFram
     )
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select and rename columns in the mapping's order (source name -> output name)."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def explode_tokens(df: DataFrame, col: str, out: str, keep: Sequence[str]) -> DataFrame:
     """One row per distinct upper-cased white-space token of ``col``, with ``keep`` columns.
 
@@ -45,16 +40,3 @@ def explode_tokens(df: DataFrame, col: str, out: str, keep: Sequence[str]) -> Da
     """
     tokens = F.array_distinct(F.transform(split_tokens(col), lambda t: upper_code(t)))
     return df.select(*keep, F.explode(tokens).alias(out))
-
-
-def empty_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Set blank text in ``cols`` to NULL (a projection; Parquet tables have no UPDATE)."""
-    cols = set(cols)
-    return df.select(
-        *[F.when(F.rtrim(F.col(c)) != "", F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns]
-    )
-
-
-def first_n(df: DataFrame, n: int, order: str = "feed_row") -> DataFrame:
-    """The first ``n`` rows in feed order (a top-k on the order column, not a full sort)."""
-    return df.orderBy(F.asc(order)).limit(n)

@@ -3,10 +3,12 @@ published together or not at all."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routenet.plans.integrity import gate, row_counts
+from routenet.plans.integrity import IntegrityError, row_counts, violations
 from routenet.plans.network import Network
 from routenet.schema import REPORT_ORDER, REPORTS, TABLE_ORDER, TABLES
 from routenet.sources.csv_io import export_csv, export_tables, load_csv
@@ -25,21 +27,42 @@ def curated_outputs(net: Network) -> dict[str, DataFrame]:
     return {**{n: tables[n] for n in TABLE_ORDER}, **{n: reports[n] for n in REPORT_ORDER}}
 
 
-def build_network(spark: SparkSession, net: Network, dest: str) -> DataFrame:
+@dataclass(frozen=True)
+class Delivery:
+    """A staged version of the ten outputs; it is published if no check counted a violation."""
+
+    version: str
+    violations: dict[str, int]
+
+
+def deliver(spark: SparkSession, net: Network, dest: str) -> Delivery:
     """Stage all ten outputs under ``dest``, check the staged tables, then publish them at once.
 
     The checks read the staged files, so no table is computed twice.  When a key,
     not-null, width/range or reference check counts a violation, the staged version is
-    never committed: nothing is published, any earlier set stays current, and
-    ``IntegrityError`` carries the counts.  Returns one row per output with its row
-    count, from the files.
+    never committed: nothing is published and any earlier set stays current.
     """
-    outputs = curated_outputs(net)
-    version = stage_tables(spark, outputs, dest)
-    staged = {n: read_staged(spark, dest, version, n) for n in outputs}
-    gate({n: staged[n] for n in TABLE_ORDER})
-    commit_version(spark, dest, version)
-    return row_counts(staged, label="name")
+    version = stage_tables(spark, curated_outputs(net), dest)
+    found = violations(staged_tables(spark, dest, version))
+    if not found:
+        commit_version(spark, dest, version)
+    return Delivery(version, found)
+
+
+def staged_tables(spark: SparkSession, dest: str, version: str) -> dict[str, DataFrame]:
+    """The six tables of a version, published or not."""
+    return {n: read_staged(spark, dest, version, n) for n in TABLE_ORDER}
+
+
+def build_network(spark: SparkSession, net: Network, dest: str) -> DataFrame:
+    """Publish the network under ``dest``; one row per output with its row count, from the files.
+
+    ``IntegrityError`` carries the counts if a check refuses the tables.
+    """
+    delivery = deliver(spark, net, dest)
+    if delivery.violations:
+        raise IntegrityError(delivery.violations)
+    return row_counts({n: read_staged(spark, dest, delivery.version, n) for n in [*TABLE_ORDER, *REPORT_ORDER]}, label="name")
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, schema, folder: str) -> DataFrame:

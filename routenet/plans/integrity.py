@@ -162,10 +162,3 @@ def violations(tables: dict[str, DataFrame]) -> dict[str, int]:
                                           F.col("orphan_rows").alias("n")),
     ])
     return {r.check: r.n for r in rows.where(F.col("n") > 0).collect()}
-
-
-def gate(tables: dict[str, DataFrame]) -> None:
-    """Raise :class:`IntegrityError` unless every check counts zero."""
-    found = violations(tables)
-    if found:
-        raise IntegrityError(found)

@@ -94,31 +94,25 @@ def build_from_feeds(feeds: dict[str, DataFrame]) -> Network:
     airlines_parsed = C.parse_airlines(feeds["airline_feed"], lookup)
     airport = materialize(C.clean_airports(airports_parsed))
     airline = materialize(C.clean_airlines(airlines_parsed))
-    plane = materialize(C.clean_planes(feeds["plane_feed"]))
     # The parsed, validated feed is the common input of the routes, the reject report and
     # the codeshare profile, so it is parsed once and kept as typed columns.
     flagged = materialize(C.flag_routes(C.parse_routes(feeds["route_feed"]), airline, airport), "parsed-routes")
+    return with_routes(
+        flagged, feeds=feeds, country_ordered=country_ordered, plane=materialize(C.clean_planes(feeds["plane_feed"])),
+        airport=airport, airline=airline, airports_parsed=airports_parsed, airlines_parsed=airlines_parsed)
+
+
+def with_routes(flagged: DataFrame, *, country_ordered: DataFrame, plane: DataFrame, **tables) -> Network:
+    """The network of the given tables and the valid rows of a parsed route feed."""
     # Range partitioning samples its input in a job of its own, so the distinct routes are
     # written once first rather than aggregated twice.
     distinct = materialize(C.distinct_routes(flagged), "distinct-routes")
     numbered = materialize(C.number_routes(distinct), "routes")
-    route = C.route_table(numbered)
-    route_equipment = C.build_route_equipment(numbered, plane)
+    country = country_ordered.drop("feed_row")
     return Network(
-        feeds=feeds,
-        country=country_ordered.drop("feed_row"),
-        airport=airport,
-        airline=airline,
-        plane=plane,
-        route=route,
-        route_equipment=route_equipment,
-        routes_numbered=numbered,
-        routes_flagged=flagged,
-        airports_parsed=airports_parsed,
-        airlines_parsed=airlines_parsed,
-        country_ordered=country_ordered,
-        country_dim=broadcast_if_small(country_ordered.drop("feed_row")),
-    )
+        country=country, country_ordered=country_ordered, country_dim=broadcast_if_small(country), plane=plane,
+        route=C.route_table(numbered), route_equipment=C.build_route_equipment(numbered, plane),
+        routes_numbered=numbered, routes_flagged=flagged, **tables)
 
 
 _CACHE: dict[tuple, Network] = {}

@@ -218,16 +218,19 @@ def airline_country_reach(net: Network, k: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- listing
 
 def route_listing(net: Network, k: int = 10) -> DataFrame:
-    """Routes with airline name and both ends' codes and cities, first k by airline name."""
-    ap = net.airport.select("airport_id", "iata_code", "city")
-    src = ap.select(F.col("airport_id").alias("source_airport_id"), F.col("iata_code").alias("from_iata"),
-                    F.col("city").alias("from_city"))
-    dst = ap.select(F.col("airport_id").alias("destination_airport_id"), F.col("iata_code").alias("to_iata"),
-                    F.col("city").alias("to_city"))
-    rows = (
+    """Routes with airline name and both ends' codes and cities, first k by airline name.
+
+    Only references are checked before the cut; codes and cities are added to the k routes left.
+    """
+    ids = net.airport.select("airport_id")
+    first = (
         net.route.join(net.airline.select("airline_id", F.col("airline_name").alias("airline")), "airline_id")
-        .join(src, "source_airport_id").join(dst, "destination_airport_id")
-    )
-    return rows.orderBy(F.asc("airline"), F.asc("route_id")).limit(k).select(
-        "airline", "from_iata", "to_iata", "from_city", "to_city"
-    )
+        .join(ids.withColumnRenamed("airport_id", "source_airport_id"), "source_airport_id", "left_semi")
+        .join(ids.withColumnRenamed("airport_id", "destination_airport_id"), "destination_airport_id", "left_semi")
+        .select("airline", "route_id", "source_airport_id", "destination_airport_id")
+        .orderBy(F.asc("airline"), F.asc("route_id")).limit(k)
+    )
+    for end, side in (("source_airport_id", "from"), ("destination_airport_id", "to")):
+        texts = net.airport.select(F.col("airport_id").alias(end), F.col("iata_code").alias(f"{side}_iata"), F.col("city").alias(f"{side}_city"))
+        first = first.join(texts, end)
+    return first.orderBy(F.asc("airline"), F.asc("route_id")).select("airline", "from_iata", "to_iata", "from_city", "to_city")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTERS = "pointers"
+POINTER_COLUMNS = "published_at_ns long, version string"
 
 
 def _base(dest: str) -> str:
@@ -28,9 +29,11 @@ def _base(dest: str) -> str:
 def current_version(spark: SparkSession, dest: str) -> str | None:
     """The version folder name currently published under ``dest``, if any."""
     try:
-        pointers = spark.read.parquet(f"{_base(dest)}/{POINTERS}")
-    except AnalysisException:
-        return None
+        pointers = spark.read.schema(POINTER_COLUMNS).parquet(f"{_base(dest)}/{POINTERS}")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     row = pointers.orderBy(F.desc("published_at_ns"), F.desc("version")).select("version").first()
     return row.version if row else None
 
@@ -60,7 +63,7 @@ def read_staged(spark: SparkSession, dest: str, version: str, name: str) -> Data
 
 def commit_version(spark: SparkSession, dest: str, version: str) -> None:
     """Make a staged version the published one by appending its pointer row."""
-    row = spark.createDataFrame([(time.time_ns(), version)], "published_at_ns long, version string")
+    row = spark.createDataFrame([(time.time_ns(), version)], POINTER_COLUMNS)
     row.coalesce(1).write.mode("append").parquet(f"{_base(dest)}/{POINTERS}")
 
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from conftest import FEEDS, as_multiset
 from routenet import jobs
 from routenet.functions.numeric import parse_whole
 from routenet.sources.csv_io import export_csv, load_csv
@@ -48,12 +48,12 @@ def test_start_codes(spark, sf0001):
 
 
 def test_rebuild_reads_changed_feeds(spark, sf0001):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feeds"
-    shutil.copytree(sf0001, folder, ignore=lambda _, names: [n for n in names if "_feed" not in n])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in FEEDS:
+        shutil.copyfile(f"{sf0001}/{name}.parquet", f"{folder}/{name}.parquet")
     first = {r[0]: r[1] for r in jobs.build_network(spark, folder).collect()}
     # The same feed, now shorter and as a folder of part files.
-    shutil.move(f"{folder}/route_feed.parquet", f"{folder}/old.bin")
-    spark.read.parquet(f"{sf0001}/route_feed.parquet").where(F.col("feed_row") < 100).repartition(3).write.parquet(
+    spark.read.parquet(f"{sf0001}/route_feed.parquet").where(F.col("feed_row") < 100).repartition(3).write.mode("overwrite").parquet(
         f"{folder}/route_feed.parquet")
     second = {r[0]: r[1] for r in jobs.build_network(spark, folder).collect()}
     assert 0 < second["route"] < first["route"]
