@@ -17,7 +17,7 @@ import heapq
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -43,20 +43,27 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(moved)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """The bytes that each token id stands for."""
+    vocabulary, to_byte = spec["model"]["vocab"], byte_characters()
+    special = {a["content"]: a["id"] for a in spec.get("added_tokens") or []}
+    out = [b""] * (1 + max([*vocabulary.values(), *special.values()]))
+    for t, i in vocabulary.items():
+        out[i] = bytes(to_byte[c] for c in t)
+    for t, i in special.items():
+        out[i] = t.encode()
+    return out
+
+
 class ByteBpe:
-    """Encoder and decoder for one byte-level BPE vocabulary."""
+    """Encoder for one byte-level BPE vocabulary."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        model, to_byte = spec["model"], byte_characters()
-        as_bytes = {t: bytes(to_byte[c] for c in t) for t in model["vocab"]}
+        model, bytes_of = spec["model"], token_bytes(spec)
+        as_bytes = {t: bytes_of[i] for t, i in model["vocab"].items()}
         self.special = {a["content"]: a["id"] for a in spec.get("added_tokens") or []}
-        size = 1 + max([*model["vocab"].values(), *self.special.values()])
-        self.token_bytes = [b""] * size
-        for t, i in model["vocab"].items():
-            self.token_bytes[i] = as_bytes[t]
-        for t, i in self.special.items():
-            self.token_bytes[i] = t.encode()
+        size = len(bytes_of)
         self.byte_ids = [0] * 256
         for t, i in model["vocab"].items():
             if len(as_bytes[t]) == 1:
@@ -251,20 +258,34 @@ class ByteBpe:
         if missing:
             self.words.update(zip(missing, self.encode_words(missing), strict=True))
 
-    def decode(self, packed: bytes | None) -> str:
-        """The text of packed token ids; bytes that aren't UTF-8 become U+FFFD."""
-        ids = np.frombuffer(packed or b"", "<u4").tolist()
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
 _CUT = regex.compile(r"\S(?=\s)")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(tokenizer_json: str) -> ByteBpe:
     return ByteBpe(tokenizer_json)
 
 
+@lru_cache(maxsize=1)
+def _token_bytes(tokenizer_json: str) -> list[bytes]:
+    return token_bytes(json.loads(tokenizer_json))
+
+
+def _encoded(tokenizer_json: str, batches: Iterator[list]) -> Iterator[list[bytes]]:
+    """Packed ids of the texts of each batch.  Words are forgotten after a task, as idle workers keep their memory."""
+    tokenizer = _tokenizer(tokenizer_json)
+    yield from map(tokenizer.encode_batch, batches)
+    tokenizer.words = {}
+
+
+def _decoded(tokenizer_json: str, batches: Iterator[list]) -> Iterator[list[str]]:
+    """The texts that packed ids stand for; bytes that aren't UTF-8 become U+FFFD."""
+    bytes_of = _token_bytes(tokenizer_json).__getitem__
+    for batch in batches:
+        yield [b"".join(map(bytes_of, np.frombuffer(x or b"", "<u4").tolist())).decode("utf-8", "replace") for x in batch]
+
+
 def _mapped(docs: DataFrame, tokenizer_file: str, source: str, target: str, kind: T.DataType, work) -> DataFrame:
     """``docs`` with column ``target`` (replaced if it is there) made from ``source`` batch by batch."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -274,10 +295,11 @@ def _mapped(docs: DataFrame, tokenizer_file: str, source: str, target: str, kind
     arrow_type = pa.binary() if isinstance(kind, T.BinaryType) else pa.string()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared.value)
-        for batch in batches:
-            made = pa.array(work(tokenizer, batch.column(source).to_pylist()), arrow_type)
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), made], names=schema.names)
+        batches, again = tee(batches)
+        made = work(shared.value, (b.column(source).to_pylist() for b in again))
+        for batch, values in zip(batches, made, strict=True):
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(f.name) for f in kept), pa.array(values, arrow_type)], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -287,13 +309,12 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col
 
     An existing column of that name is replaced; all other columns pass through.
     """
-    return _mapped(docs, tokenizer_file, text_col, ids_col, T.BinaryType(), ByteBpe.encode_batch)
+    return _mapped(docs, tokenizer_file, text_col, ids_col, T.BinaryType(), _encoded)
 
 
 def decode(docs: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """Add the text that packed token ids stand for; NULL ids give the empty text."""
-    return _mapped(docs, tokenizer_file, ids_col, text_col, T.StringType(),
-                   lambda tokenizer, ids: [tokenizer.decode(x) for x in ids])
+    return _mapped(docs, tokenizer_file, ids_col, text_col, T.StringType(), _decoded)
 
 
 def token_count(ids_col: str = "token_ids"):

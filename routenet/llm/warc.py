@@ -8,7 +8,8 @@ field that the WARC standard defines for it, so stepping over one doesn't decomp
 Archives without that field, and uncompressed ones, are read as well.
 
 A response holds an HTTP header block and the payload; a revisit has the header block only and
-names the response with the same payload.  Writers give every attempt of a task its own files
+names the response with the same payload.  The payload of a record that isn't of the type
+``application/http`` is its whole block, whatever stands in it.  Writers give every attempt of a task its own files
 and list those that count in ``_files.json`` at the end, so a lost executor leaves no half
 archive in the result.  Paths are opened with pyarrow, which knows local, HDFS, S3 and GCS paths.
 """
@@ -147,10 +148,14 @@ class _Record:
         return bool(raw)
 
     def http_headers(self) -> dict[str, str]:
-        while (end := self.data.find(b"\r\n\r\n", self.head_end)) < 0 and len(self.data) < self.head_end + self.length and self._more():
+        """The headers of an HTTP message in the record; other records are payload from their first byte."""
+        self.body_start, last = self.head_end, self.head_end + self.length
+        if not self.headers.get("content-type", "").lower().startswith("application/http"):
+            return {}
+        while (end := self.data.find(b"\r\n\r\n", self.head_end, last)) < 0 and len(self.data) < last and self._more():
             pass
-        self.body_start = (end if end >= 0 else self.head_end - 4) + 4
-        return _headers(bytes(self.data[self.head_end:max(end, self.head_end)]))
+        self.body_start = end + 4 if end >= 0 else last
+        return _headers(bytes(self.data[self.head_end:self.body_start]))
 
     def payload(self) -> bytes:
         end = self.head_end + self.length
@@ -252,6 +257,8 @@ class WarcReader(DataSourceReader):
                 http = record.http_headers()
                 length = http.get("content-length")
                 body = record.payload() if self.with_payload and record.headers.get("warc-type") != "revisit" else None
+                if not http:
+                    length = str(record.length)
                 yield (*(record.headers.get(h.lower()) for h in HEADERS.values()),
                        int(length) if length and length.isdigit() else None, body)
             start = record.next_start()
