@@ -10,8 +10,10 @@ fixed text schema.  Each micro-batch, handled in ``foreachBatch``:
 
 Every batch has partitions of its own, named by its id, and touches no other.  A batch that is
 repeated after a stop replaces just what it wrote before, so nothing is lost or counted
-twice, whatever the batch sizes and arrival order.  Readers combine the batches: a route's
-first feed row is the smallest of all, and traffic is counted over the combined routes.
+twice, whatever the batch sizes and arrival order.  The batches together are the state of the
+deduplication.  ``publish_routes`` combines them, a route's first feed row being the smallest of all,
+and replaces the published route table as a whole.  It runs when a bounded run ends; a query that
+never ends calls it as often as readers need.  Traffic is counted over the published routes.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from routenet.plans.cleaning import REJECTED_COLUMNS, ROUTE_IDENTITY
 from routenet.schema import FEED_COLUMNS, feed_schema
 from routenet.session import materialize
 from routenet.sources.feeds import apply_null_tokens
+from routenet.sources.publish import publish_tables, read_published
 
 ROUTE_COLUMNS = ["first_feed_row", *ROUTE_IDENTITY]
 QUARANTINE_COLUMNS = ["feed_row", *REJECTED_COLUMNS]
@@ -63,6 +66,10 @@ class StreamTables:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def published(self) -> str:
+        return f"{self.root}/published"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -121,9 +128,16 @@ class RouteStreamCleaner:
 
 # ---------------------------------------------------------------- readers
 
-def read_clean_routes(spark: SparkSession, tables: StreamTables) -> DataFrame:
+def publish_routes(spark: SparkSession, tables: StreamTables) -> None:
+    """Combine all batches so far into the published table, one row per route."""
     batches = _read_or_empty(spark, tables.routes, _ROUTE_SCHEMA)
-    return batches.groupBy(*ROUTE_IDENTITY).agg(F.min("first_feed_row").alias("first_feed_row")).select(*ROUTE_COLUMNS)
+    first = batches.groupBy(*ROUTE_IDENTITY).agg(F.min("first_feed_row").alias("first_feed_row")).select(*ROUTE_COLUMNS)
+    publish_tables(spark, {"routes": first}, tables.published)
+
+
+def read_clean_routes(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """The route table as last published."""
+    return read_published(spark, tables.published, "routes")
 
 
 def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
@@ -145,4 +159,5 @@ def run_to_completion(cleaner: RouteStreamCleaner, spark: SparkSession, source_d
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    publish_routes(spark, cleaner.tables)
     return cleaner.tables

@@ -7,8 +7,13 @@ import inspect
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from feeds import six_airport_feeds
 from routenet import jobs
+from routenet.plans import reachability as R
+from routenet.plans.network import build_from_feeds
+from routenet.schema import FEED_COLUMNS
 
 
 def plan_text(df) -> str:
@@ -65,3 +70,17 @@ def test_approximate_reach_bounds(spark, sf001):
             within5 += rel <= 0.05
         within5 += n < 20
     assert within5 >= 0.99 * len(exact)
+
+
+def test_approximate_reach_of_a_hub_with_few_airports_beyond(spark):
+    """A made-up hub with 20,000 direct destinations, from one of which 30 more can be reached."""
+    feeds = six_airport_feeds(spark)
+    ids = spark.range(1, 20032).select(F.col("id"), F.col("id").cast("string").alias("airport_id"))
+    columns = [F.col("id").alias("feed_row"), *["airport_id" if c == "airport_id" else F.lit("x" if c == "name" else None).cast("string").alias(c)
+                                                for c in FEED_COLUMNS["airport_feed"]]]
+    feeds["airport_feed"] = ids.select(*columns)
+    ends = {"airline_id": F.lit("10"), "source_airport_id": F.when(F.col("id") <= 20001, "1").otherwise("2"), "destination_airport_id": F.col("airport_id")}
+    feeds["route_feed"] = ids.where("id > 1").select(
+        F.col("id").alias("feed_row"), *[ends.get(c, F.lit(None).cast("string")).alias(c) for c in FEED_COLUMNS["route_feed"]])
+    got = {r.airport_id: tuple(r)[1:] for r in R.approx_one_stop_reach_all(build_from_feeds(feeds)).collect()}
+    assert got == {1: (20000, 30.0), 2: (30, 0.0)}
