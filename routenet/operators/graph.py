@@ -86,8 +86,7 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     found: list[DataFrame] = []
     while not v.isEmpty():
         v, e, trimmed = _trim(v, e)
-        if trimmed is not None:
-            found.append(trimmed)
+        found += trimmed
         if v.isEmpty():
             break
         color = _forward_colour(v, e)
@@ -105,22 +104,23 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return out
 
 
-def _trim(v: DataFrame, e: DataFrame, passes: int = 4):
-    trimmed = None
-    for _ in range(passes):
+def _trim(v: DataFrame, e: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """What is left when no vertex lacks an in-edge or an out-edge, and those taken away, pass by pass."""
+    trimmed = []
+    while True:
         has_in = e.select(F.col("dst").alias("id")).distinct()
         has_out = e.select(F.col("src").alias("id")).distinct()
-        keep = v.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi")
-        drop = materialize(v.join(keep, "id", "left_anti").select("id", F.col("id").alias("component")))
+        inner = v.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi")
+        drop = materialize(v.join(inner, "id", "left_anti").select("id", F.col("id").alias("component")))
         if drop.isEmpty():
-            break
-        trimmed = drop if trimmed is None else materialize(trimmed.unionByName(drop))
-        v = materialize(keep)
+            return v, e, trimmed
+        trimmed.append(drop)
+        gone = drop.select("id")
+        v = materialize(v.join(gone, "id", "left_anti"))
         e = materialize(
-            e.join(v.select(F.col("id").alias("src")), "src", "left_semi")
-            .join(v.select(F.col("id").alias("dst")), "dst", "left_semi")
+            e.join(gone.select(F.col("id").alias("src")), "src", "left_anti")
+            .join(gone.select(F.col("id").alias("dst")), "dst", "left_anti")
         )
-    return v, e, trimmed
 
 
 def _forward_colour(v: DataFrame, e: DataFrame) -> DataFrame:
