@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from routenet.llm.text import give_back_memory
+
 #: How byte-level BPE splits a text into words, as the published tokenizer states it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose tokens a worker remembers, and characters that it splits at a time.
@@ -300,6 +302,7 @@ def _mapped(docs: DataFrame, tokenizer_file: str, source: str, target: str, kind
         for batch, values in zip(batches, made, strict=True):
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept), pa.array(values, arrow_type)], names=schema.names)
+            give_back_memory()
 
     return docs.mapInArrow(run, schema)
 

@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routenet.llm.text import fresh_names
+from routenet.llm.text import fresh_names, give_back_memory, slices
 from routenet.session import materialize
 
 HEAD_BYTES = 32
+#: Bytes of text that a task compares at a time.
+SLICE_BYTES = 4 << 20
 FIRST_RUN, LAST_RUN = 1, 2
 
 
@@ -90,13 +92,14 @@ def _runs(
     names_out = [f.name for f in out_schema]
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, text_col, SLICE_BYTES)):
             low = _normalised(batch, text_col).to_pylist()
             data = [t.encode("utf-8", "surrogatepass") for t in low]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([d[:HEAD_BYTES] for d in data], pa.binary()),
                  pa.array([hashlib.sha256(d).hexdigest() for d in data], pa.string())],
                 names=keyed_schema.names)
+            give_back_memory()
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number the runs of equal neighbours; the last row of a run is the one that stays."""
@@ -116,9 +119,7 @@ def _runs(
             out = pa.RecordBatch.from_arrays([more[n] if n in more else table.column(n) for n in names_out], names=names_out)
             return out.filter(out.column(winner)) if winners_only else out
 
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in slices(whole, text_col, SLICE_BYTES)):
             low = _normalised(batch, text_col)
             same = np.empty(len(low), bool)
             same[0] = last is not None and low[0].as_py() == last
@@ -139,6 +140,7 @@ def _runs(
                 held.append(small)
             if winners_only:  # one whole row of the open run is enough, and its size isn't asked for
                 held = [small.slice(small.num_rows - 1)]
+            give_back_memory()
         if held:
             yield closed(held, np.array([0]), True)
 

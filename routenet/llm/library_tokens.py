@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from routenet.llm.bpe import byte_characters
-from routenet.llm.text import slices
+from routenet.llm.text import give_back_memory, slices
 
 #: Runs in a generation of what a worker remembers, and bytes of text that it takes at a time.
 RECENT_RUNS, SLICE_BYTES = 250_000, 8 << 20
@@ -119,13 +119,15 @@ class LibraryEncoder:
         split = pc.ascii_split_whitespace(self.separated(texts) if self.simple else texts)
         runs = split.flatten().dictionary_encode()
         ids = [self.runs[run] for run in runs.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        known, begins = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        known, begins = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes, dtype=np.int32) - sizes
         which = runs.indices.to_numpy()
         lengths = sizes[which]
-        ends = np.append(0, np.cumsum(lengths))
-        tokens = known[np.repeat(begins[which] - ends[:-1], lengths) + np.arange(ends[-1])]
-        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy())]
+        ends = np.append(np.int32(0), np.cumsum(lengths, dtype=np.int32))
+        places = np.repeat(begins[which] - ends[:-1], lengths)
+        places += np.arange(ends[-1], dtype=np.int32)
+        tokens = known[places]
+        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy())].astype(np.int64)
         tokens = np.insert(tokens, np.repeat(text_ends, len(end)), np.tile(np.array(end, "<u4"), len(texts)))
         offsets = 4 * np.append(0, text_ends + len(end) * np.arange(1, len(texts) + 1))
         return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *map(pa.py_buffer, (offsets.tobytes(), tokens.tobytes()))]).cast(pa.binary())
@@ -151,8 +153,10 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for part in (part for batch in batches for part in slices(batch, text_col, SLICE_BYTES)):
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(f.name) for f in kept), encoder.encode(part.column(text_col), end)], names=schema.names)
+        for batch in batches:
+            for part in slices(batch, text_col, SLICE_BYTES):
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(f.name) for f in kept), encoder.encode(part.column(text_col), end)], names=schema.names)
+            give_back_memory()
 
     return docs.mapInArrow(run, schema)

@@ -72,6 +72,11 @@ def fresh_names(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def give_back_memory() -> None:
+    """Return what Arrow holds but doesn't use to the system; otherwise it stays with the worker, also when idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The batch in parts whose values of a text or binary column take about ``size`` bytes together."""
     lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routenet.llm.sampling import sample_per_label
+from routenet.llm.text import give_back_memory
 
 #: Terms that can stand for each other in a neutral sentence, by kind; English ones first.
 IDENTITY_TERMS = (
@@ -199,6 +200,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_c
                     hits = known[word] = tuple(f for f in features_of(word) if f in weights)
                 found.update(hits)
             out.append(base + sum(weights[f] for f in sorted(found)))
+        give_back_memory()
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(out, float), -30, 30))))
 
     return docs.withColumn(score_col, scored(F.col(text_col)))
