@@ -186,6 +186,8 @@ def test_clustering_and_rollup_of_six_airports(spark):
     assert rows[("country", "AA", None, None)] == (5, 3, 3) and rows[("airline", None, None, 20)] == (4, 4, 3)
     assert rows[("airport", "BB", 3, None)] == (3, 3, 2) and rows[("country_airline", "BB", None, 20)] == (3, 3, 2)
     assert {level: sum(v[0] for k, v in rows.items() if k[0] == level) for level in {k[0] for k in rows}} == dict.fromkeys(T.ROLLUP_LEVELS.values(), 8)
+    matrix = {tuple(r)[:2]: tuple(r)[2:] for r in Q.country_pair_matrix(net).collect()}
+    assert matrix == {("AA", "AA"): (1, 1, 1), ("AA", "BB"): (3, 2, 2), ("AA", "CC"): (1, 1, 1), ("BB", "CC"): (1, 1, 1), ("BB", "AA"): (1, 1, 1)}
     empty = six_airport_feeds(spark)
     empty["route_feed"] = empty["route_feed"].limit(0)
     assert [tuple(r) for r in T.traffic_rollup(build_from_feeds(empty)).collect()] == [("all", None, None, None, 0, 0, 0)]
