@@ -12,9 +12,10 @@ least ``percent`` (80).  Links are found by prefix filtering:
    equal ranges of the hash, then the sets are intersected.
 
 To keep a large group of copies from making all its pairs, the classes that share a shingle
-are first compared with one of them only, then with ``MORE_STARS`` others in turn.  Afterwards
-all pairs of classes that are not yet connected are compared, so no link between different
-groups is missed.
+are first compared with one of them only.  Then ``ROUNDS`` times, the classes of each shingle are
+put in a random order and every class is compared with a few of its neighbours there.  That costs a
+fixed number of comparisons per class and connects what has many links.  Afterwards all pairs of
+classes that are not yet connected are compared, so no link between different groups is missed.
 
 A document is in the component of all documents it can reach by links, named by its smallest
 id.  A text without words has no shingles and links with nothing; fewer than five words are one
@@ -28,16 +29,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routenet.llm.bit_filter import key_filter, may_match
-from routenet.llm.text import shingles, word_hashes
+from routenet.llm.text import give_back_memory, shingles, slices, word_hashes
 from routenet.operators.graph import weak_components
 from routenet.session import materialize
 
 SKETCH_BITS, BLOCK_BITS = 22, 13
-MORE_STARS = 2
+#: Rounds of random order, how far apart neighbours may be in it, and partners of a class per round.
+ROUNDS, REACH, PARTNERS = 3, 4, 16
+TEXT_BYTES = 8 << 20
 #: Equal ranges of the hash, whose shingle counts stand for a set in the suffix filter.
 RANGES = 32
 _BOUNDS = np.arange(1, RANGES, dtype=np.uint64) << np.uint64(64 - RANGES.bit_length() + 1)
@@ -51,7 +54,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     order = _frequencies(sets.where("block is not null").select("block", "counts"))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _text_slices(batches):
             keys, owners, sizes, places = [], [], [], []
             for text in batch.column("text").to_pylist():
                 grams = shingles(word_hashes(text))
@@ -91,18 +94,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = materialize(weak_components(
         classes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("id", "set_id"), "groups")
 
-    # Then only classes of different groups: first some more stars, at last all that are left.
+    # Then only classes of different groups: some neighbours in random order, at last all that are left.
     placed, compared = met.join(groups.withColumnRenamed("component", "grp"), "set_id"), star
-    for number in range(MORE_STARS + 1):
+    for number in range(ROUNDS + 1):
         split = materialize(_split(materialize(placed, "placed")), "split-grams")
-        others = split.where("grp <> top")
-        if number < MORE_STARS:
-            others = others.groupBy("gram").agg(
-                F.min(F.struct(F.xxhash64("set_id", F.lit(number)), "set_id", "n", "place", "grp")).alias("c")).select("gram", "c.*")
-        others = others.select(
-            "gram", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"),
-            F.col("grp").alias("other_grp"))
-        pairs = _pairs(split.join(others, "gram").where("grp <> other_grp"), percent)
+        if number < ROUNDS:
+            pairs = _neighbours(split, number, percent)
+        else:
+            others = split.where("grp <> top").select(
+                "gram", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"),
+                F.col("grp").alias("other_grp"))
+            pairs = _pairs(split.join(others, "gram").where("grp <> other_grp"), percent)
         pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti"), "other-pairs")
         compared = compared.unionByName(pairs)
         more = materialize(_verified(pairs, rows, members, percent), "more-links")
@@ -134,6 +136,14 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
 
 
+def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with a bounded amount of text; unused memory goes back after each batch."""
+    for batch in batches:
+        yield from slices(batch, "text", TEXT_BYTES)
+        del batch
+        give_back_memory()
+
+
 def _set_id(grams: np.ndarray) -> np.int64:
     return np.frombuffer(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), np.int64)[0]
 
@@ -142,7 +152,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document, and at the end the task's shingle counts in blocks."""
     names = ["id", "n", "set_id", "ranges", "block", "counts"]
     counts = np.zeros(1 << SKETCH_BITS, np.uint32)
-    for batch in batches:
+    for batch in _text_slices(batches):
         sizes, digests, ranges = [], [], []
         for text in batch.column("text").to_pylist():
             grams = shingles(word_hashes(text))
@@ -201,7 +211,7 @@ def _sets_of(rows: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame
     passes = key_filter(one, "id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _text_slices(batches):
             ids = batch.column("id")
             nameless = ids.is_null().to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array(nameless | may_match(passes.value, ids.fill_null(0).to_numpy())))
@@ -223,11 +233,51 @@ def _split(placed: DataFrame) -> DataFrame:
     return placed.join(largest.select("gram", F.col("top.grp").alias("top")), "gram")
 
 
-def _pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a < b`` whose sizes and shared position still allow the similarity."""
+def _possible(percent: int) -> Column:
+    """Whether the sizes of two classes and the position of the shared shingle still allow the similarity."""
     rest = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")).cast("long")
-    possible = rest * (100 + percent) >= F.lit(percent).cast("long") * (F.col("n") + F.col("other_n"))
-    return met.where((F.col("set_id") != F.col("other")) & possible).select(
+    enough = rest * (100 + percent) >= F.lit(percent).cast("long") * (F.col("n") + F.col("other_n"))
+    return (F.col("set_id") != F.col("other")) & enough
+
+
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a < b`` that may reach the similarity."""
+    return met.where(_possible(percent)).select(
+        F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+
+
+def _neighbours(split: DataFrame, number: int, percent: int) -> DataFrame:
+    """At most ``PARTNERS`` pairs for each class, with classes of other groups that are near it in a random order.
+
+    The order is dealt by ranges, so a shingle of very many classes is spread over tasks.  Neighbours
+    on either side of a border don't meet; a later comparison covers them.
+    """
+    columns = ["gram", "set_id", "n", "place", "grp"]
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = [np.empty(0, np.int64)] * len(columns)
+        for batch in batches:
+            rows = [np.concatenate([old, batch.column(c).to_numpy()]) for old, c in zip(before, columns, strict=True)]
+            gram, ids, sizes, places, groups = rows
+            fresh = len(before[0])
+            for step in range(1, REACH + 1):
+                at = np.arange(max(fresh, step), len(gram))
+                at = at[(gram[at] == gram[at - step]) & (groups[at] != groups[at - step])]
+                pair = [x[i] for i in (at, at - step) for x in (ids, sizes, places)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, pair)], schema=pa.schema([
+                    (prefix + name, pa.int64()) for prefix in ("", "other_") for name in ("id", "n", "place")]))
+            before = [x[-REACH:] for x in rows]
+
+    order = F.xxhash64("set_id", F.lit(number))
+    dealt = split.select("gram", order.alias("order"), "set_id", *(F.col(c).cast("long") for c in ("n", "place")), "grp")
+    met = (
+        dealt.repartitionByRange("gram", "order").sortWithinPartitions("gram", "order").select(*columns)
+        .mapInArrow(near, "id long, n long, place long, other_id long, other_n long, other_place long")
+        .withColumnsRenamed({"id": "set_id", "other_id": "other"}).where(_possible(percent))
+    )
+    partners = [F.min_by("other", F.xxhash64("other", F.lit(i))) for i in range(PARTNERS)]
+    chosen = met.groupBy("set_id").agg(F.array_distinct(F.array(*partners)).alias("others"))
+    return chosen.select("set_id", F.explode("others").alias("other")).select(
         F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
 
 
