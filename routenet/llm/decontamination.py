@@ -12,8 +12,13 @@ For the second limit, equal words count only in stretches of ``LEAST`` or more w
 ``GAP`` differing words between neighbours: a long item has single words in common with any text.
 
 A filter of fixed size drops nearly all document seeds that no item has before the join, and of
-the documents only the words around the others are kept.  Items and texts shorter than the
-shortest mask (five words), NULL texts among them, match nothing.  Equal items are reported each.
+the documents only the words around the others are kept.  An item shorter than the shortest mask
+(five words) is found only where it is a document's whole text.  Items and texts without words, NULL
+texts among them, match nothing.  Equal items are reported each.
+
+In a repetitive text or item the same seed stands at many places.  Places of a seed that are less than
+64 words apart travel as one row with a bit for each, which keeps the join of such texts small.  Where a
+passage repeats itself, up to ``SLACK`` of its words may count twice.
 """
 
 from __future__ import annotations
@@ -35,21 +40,39 @@ MASKS = ("11111", "1110111", "11011011")
 SLACK, GAP, LEAST = 3, 3, 5
 #: Offsets that are compared together; it bounds the words that one comparison needs.
 SPAN = 64
+#: Words of a document whose seeds are kept together, or the longest item's length if that is more.
+PASSAGE_WORDS = 4096
 
 
 def _seeds(words: np.ndarray, mask: int) -> np.ndarray:
-    """The seed at every position where the mask fits."""
+    """The seed at every position where the mask fits; the first mask takes a shorter text as a whole."""
     pattern = MASKS[mask]
+    if mask == 0:
+        pattern = pattern[:len(words)] or pattern
     n = len(words) - len(pattern) + 1
     if n <= 0:
         return np.empty(0, np.int64)
-    h = np.full(n, mask + 1, np.uint64)
+    h = np.full(n, 8 * len(pattern) + mask, np.uint64)
     for j, used in enumerate(pattern):
         if used == "1":
             h = mix(h + words[j:j + n])
     return h.view(np.int64)
 
 
+def _runs(seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``seed, place, width, bits`` of each run of places of a seed: bit i stands for the place i after the first."""
+    order = np.lexsort((places, seeds))
+    seeds, places = seeds[order], places[order]
+    block = places // 64
+    first = np.flatnonzero(np.append(True, (seeds[1:] != seeds[:-1]) | (block[1:] != block[:-1])))[:len(seeds)]
+    if not len(first):
+        return seeds, places, places, places
+    sizes = np.diff(np.append(first, len(seeds)))
+    after = places - np.repeat(places[first], sizes)
+    bits = np.bitwise_or.reduceat(np.uint64(1) << after.astype(np.uint64), first)
+    return seeds[first], places[first], after[first + sizes - 1], bits.view(np.int64)
+
+
 def _equal_words(item: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """For each offset and those up to ``SLACK`` after it: the equal words, and those in stretches.
 
@@ -88,22 +111,24 @@ def overlaps(
         for batch in batches:
             for item, text in zip(batch.column("item"), batch.column("item_text").to_pylist(), strict=True):
                 own = [_seeds(np.frombuffer(text, np.uint64), m) for m in range(len(MASKS))]
-                starts = np.concatenate([np.arange(len(s)) for s in own])
+                runs = _runs(np.concatenate(own), np.concatenate([np.arange(len(s)) for s in own]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(item, len(starts)), pa.array(np.concatenate(own)), pa.array(starts)], names=["item", "seed", "start"])
+                    [pa.repeat(item, len(runs[0])), *map(pa.array, runs)], names=["item", "seed", "start", "item_width", "item_bits"])
 
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
     item_type = items.schema["item_id"].dataType.simpleString()
     items = materialize(items.mapInArrow(
         item_words, f"item long, item_id {item_type}, item_text binary, item_words long"), "benchmark-items")
-    seeds = materialize(items.select("item", "item_text").mapInArrow(item_seeds, "item long, seed long, start long"), "benchmark-seeds")
+    seeds = materialize(items.select("item", "item_text").mapInArrow(
+        item_seeds, "item long, seed long, start long, item_width long, item_bits long"), "benchmark-seeds")
     passes = key_filter(seeds, "seed")
     longest = items.agg(F.max("item_words")).first()[0] or 0
+    together = max(PASSAGE_WORDS, longest)
 
     def document_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows, texts, found, places = [], [], [], []
+            rows, texts, found = [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 words = word_hashes(text)
                 own = [_seeds(words, m) for m in range(len(MASKS))]
@@ -113,31 +138,39 @@ def overlaps(
                     continue
                 order = np.argsort(at, kind="stable")
                 at, own = at[order], np.concatenate([s[h] for s, h in zip(own, hits, strict=True)])[order]
-                # An item reaches at most its length to either side of a hit.
-                cuts = np.flatnonzero(np.diff(at) > 2 * longest) + 1
-                for places_here, seeds_here in zip(np.split(at, cuts), np.split(own, cuts), strict=True):
-                    start = max(0, int(places_here[0]) - longest)
-                    rows.append(i)
-                    texts.append(words[start:int(places_here[-1]) + longest].tobytes())
-                    found.append(seeds_here)
-                    places.append(places_here - start)
+                # An item reaches at most its length to either side of a hit, so a wide gap ends a passage.  One that is
+                # cut for its length also has the seeds of an item that starts at its end.
+                gaps = np.flatnonzero(np.diff(at) > 2 * longest) + 1
+                for at_here, own_here in zip(np.split(at, gaps), np.split(own, gaps), strict=True):
+                    for part in np.unique(at_here // together):
+                        first, last = np.searchsorted(at_here, [part * together, (part + 1) * together + longest + SLACK])
+                        start = max(0, int(at_here[first]) - longest)
+                        rows.append(i)
+                        texts.append(words[start:int(at_here[last - 1]) + longest].tobytes())
+                        found.append(_runs(own_here[first:last], at_here[first:last] - start))
             if rows:
+                lists = [pa.array(column, pa.list_(pa.int64())) for column in zip(*found, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(row, row + len(rows)), pa.int64()), batch.column("id").take(pa.array(rows)),
-                     pa.array(texts, pa.binary()), pa.array(found, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64()))],
-                    names=["passage", "id", "words", "seeds", "places"])
+                     pa.array(texts, pa.binary()), *lists],
+                    names=["passage", "id", "words", "seed", "place", "width", "bits"])
                 row += len(rows)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     passages = materialize(rows.mapInArrow(
-        document_passages, f"passage long, id {id_type}, words binary, seeds array<long>, places array<long>"), "passages")
-    hits = passages.select("passage", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
+        document_passages, f"passage long, id {id_type}, words binary, seed array<long>, place array<long>, width array<long>, bits array<long>"),
+        "passages")
+    hits = passages.select("passage", F.inline(F.arrays_zip("seed", "place", "width", "bits")))
+    # Two places line up at each distance by which their bits can be shifted onto each other.
+    distances = F.expr("""filter(sequence(cast(-item_width as int), cast(width as int)), d ->
+        (if(d < 0, shiftleft(bits, -d), shiftrightunsigned(bits, d)) & item_bits) <> 0)""")
     offset = F.col("offset")
     # Two spans hold an offset near their border, so each has all offsets up to SLACK after its own.
     lined_up = (
-        hits.select("passage", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place")).join(seeds, "seed")
-        .select("passage", "item", (F.col("place") - F.col("start")).alias("offset"))
+        hits.join(seeds, "seed")
+        .select("passage", "item", (F.col("place") - F.col("start")).alias("base"), F.explode(distances).alias("distance"))
+        .select("passage", "item", (F.col("base") + F.col("distance")).alias("offset"))
         .select("passage", "item", "offset", F.explode(F.array_distinct(F.array(
             F.floor(offset / SPAN), F.floor((offset - SLACK) / SPAN)))).alias("span"))
         .groupBy("passage", "item", "span").agg(F.collect_set("offset").alias("offsets"))  # at most SPAN + SLACK

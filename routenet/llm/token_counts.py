@@ -7,6 +7,11 @@ count.  Of equal sums the one whose last piece starts first wins.  A character t
 piece itself may stand alone at the lowest score less 10, and counts as one token per UTF-8 byte.
 These are the rules of the usual unigram tokenizers.
 
+The vocabulary may be one of merges, which lists its pieces by rank instead of probability.  Piece
+frequencies follow Zipf's law closely, so the piece at rank r gets the log probability of
+1 / (r + ``ZIPF_SHIFT``), scaled to a sum of 1.  Nothing is trained, and a text's count doesn't depend on
+the other texts.
+
 Blanks become the word mark U+2581 and one more stands in front of a text that isn't empty.  No
 piece reaches from a word over the next mark, so words are counted apart and remembered.  The
 vocabulary file is read on the driver and broadcast.  NULL and the empty text have 0 tokens.
@@ -14,6 +19,7 @@ vocabulary file is read on the driver and broadcast.  NULL and the empty text ha
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +32,8 @@ from pyspark.sql import types as T
 
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+#: Flattens the law for the most frequent pieces, as Mandelbrot found for words.
+ZIPF_SHIFT = 2.7
 CACHE_WORDS, PIECE_CHARS = 500_000, 1 << 20
 
 _CUT = re.compile("[^ ](?= )")
@@ -87,13 +95,14 @@ class UnigramCounter:
 
 
 def read_scores(model_file: str) -> dict[str, float]:
-    """The text pieces of a sentencepiece model with their scores."""
+    """The text pieces of a sentencepiece model with log probabilities by their rank."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     other = (model.is_control, model.is_unknown, model.is_byte)
-    return {
-        model.id_to_piece(i): model.get_score(i)
-        for i in range(model.get_piece_size()) if not any(is_kind(i) for is_kind in other)
-    }
+    pieces = [i for i in range(model.get_piece_size()) if not any(is_kind(i) for is_kind in other)]
+    ranked = sorted(pieces, key=model.get_score, reverse=True)
+    weights = [1 / (rank + ZIPF_SHIFT) for rank in range(1, len(ranked) + 1)]
+    total = math.fsum(weights)
+    return {model.id_to_piece(i): math.log(w / total) for i, w in zip(ranked, weights, strict=True)}
 
 
 @lru_cache(maxsize=2)
@@ -102,7 +111,10 @@ def _counter(scores: tuple[tuple[str, float], ...]) -> UnigramCounter:
 
 
 def count_tokens(docs: DataFrame, model_file: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
-    """Add the token count of every text; an existing column of that name is replaced."""
+    """Add the token count of every text; an existing column of that name is replaced.
+
+    Repeated rows are counted each, and an empty table gives an empty one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(read_scores(model_file).items()))
     kept = [f for f in docs.schema if f.name.lower() != count_col.lower()]
     schema = T.StructType([*kept, T.StructField(count_col, T.LongType())])
