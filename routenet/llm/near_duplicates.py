@@ -39,7 +39,7 @@ from routenet.session import materialize
 
 SKETCH_BITS, BLOCK_BITS = 22, 13
 #: Rounds of random order, how far apart neighbours may be in it, and partners of a class per round.
-ROUNDS, REACH, PARTNERS = 3, 4, 16
+ROUNDS, REACH, PARTNERS = 1, 4, 16
 TEXT_BYTES = 8 << 20
 #: Equal ranges of the hash, whose shingle counts stand for a set in the suffix filter.
 RANGES = 32
