@@ -84,3 +84,13 @@ def test_approximate_reach_of_a_hub_with_few_airports_beyond(spark):
         F.col("id").alias("feed_row"), *[ends.get(c, F.lit(None).cast("string")).alias(c) for c in FEED_COLUMNS["route_feed"]])
     got = {r.airport_id: tuple(r)[1:] for r in R.approx_one_stop_reach_all(build_from_feeds(feeds)).collect()}
     assert got == {1: (20000, 30.0), 2: (30, 0.0)}
+
+
+def test_approximate_reach_from_small_sketches(spark, sf001):
+    """With so small a sketch, the 1,200 airports are estimated and not counted."""
+    net = jobs.net_of(spark, sf001)
+    exact = {r.airport_id: r.one_stop_destinations for r in R.one_stop_reach_all(net).collect()}
+    rows = R.approx_one_stop_reach_all(net, lg_k=6).collect()
+    assert {r.airport_id for r in rows} == set(exact)
+    assert any(r.one_stop_estimate != exact[r.airport_id] for r in rows)
+    assert all(abs(r.one_stop_estimate - exact[r.airport_id]) <= 0.5 * exact[r.airport_id] for r in rows)
