@@ -27,7 +27,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routenet.llm.sampling import sample_per_label
 from routenet.llm.text import BLOCK_BYTES, word_hashes
 from routenet.session import materialize
 
@@ -36,7 +35,9 @@ END = 255  # never a byte of UTF-8
 ORDERS = (1, 3, 4, 6, "word")
 PLACE_BITS = (16, 19, 20, 20, 20)
 SEGMENT, BLOCK = 4096, 256
-GATES, RATE, WEIGHT_ROUNDS = 8, 0.1, 4
+GATES, RATE = 8, 0.1
+#: Texts after which the first weights are brought up to date while they are learnt.
+WEIGHT_TEXTS = 64
 GATE_OF = ORDERS.index(6)  # the predictor whose gate chooses the weights
 FREQUENT_WORDS = 1 << 19
 END_WORD = 0x0E4D
@@ -224,8 +225,8 @@ def _table_entries(counts: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(256 * odds), -4096, 4095).astype(np.int16) * np.int16(GATES) + gate
 
 
-def train(texts: DataFrame, sample: DataFrame) -> ContextModel:
-    """Learn tables from the column ``text`` of all ``texts`` and first weights from a small ``sample`` of them."""
+def train(texts: DataFrame) -> ContextModel:
+    """Learn the tables and the first weights from the column ``text`` of all ``texts``."""
 
     def count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(256, np.int64)
@@ -258,26 +259,28 @@ def train(texts: DataFrame, sample: DataFrame) -> ContextModel:
     table = np.concatenate([_table_entries(counts[k:k + _PART]) for k in range(0, _TABLE, _PART)])
     del counts
     model = ContextModel(code, table, np.full((GATES, len(ORDERS)), 0.3, np.float32))
-    sample = materialize(sample, "weight-texts")
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learnt = np.zeros((2, GATES, len(ORDERS)))
+        # Each task carries its weights on from text to text, so one pass over all texts is enough.
+        own, segments = shared.value, 0
         for batch in batches:
-            shared.value.log2(batch.column("text").to_pylist(), learnt)
-        yield pa.RecordBatch.from_arrays([pa.array([learnt.tobytes()], pa.binary())], names=["w"])
-
-    for _ in range(WEIGHT_ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast(model)
-        total = np.zeros((2, GATES, len(ORDERS)))
-        for (own,) in sample.mapInArrow(refine, "w binary").collect():
-            total += np.frombuffer(own).reshape(total.shape)
-        if total[1].any():
-            model = replace(model, weights=(total[0] / total[1]).astype(np.float32))
+            for start in range(0, batch.num_rows, WEIGHT_TEXTS):
+                learnt = np.zeros((2, GATES, len(ORDERS)))
+                own.log2(batch.column("text").slice(start, WEIGHT_TEXTS).to_pylist(), learnt)
+                own = replace(own, weights=(learnt[0] / learnt[1]).astype(np.float32))
+                segments += int(learnt[1, 0, 0])
+        yield pa.RecordBatch.from_arrays([pa.array([own.weights.tobytes()], pa.binary()), pa.array([segments])], names=["w", "n"])
+
+    learnt = [(np.frombuffer(w, np.float32), n) for w, n in texts.mapInArrow(refine, "w binary, n long").collect() if n]
+    if learnt:
+        weights = np.average([w for w, _ in learnt], axis=0, weights=[n for _, n in learnt])
+        model = replace(model, weights=weights.reshape(GATES, len(ORDERS)).astype(np.float32))
     return model
 
 
 def score_texts(
-    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", weight_texts: int = 300,
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Scores of every row: ``id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``.
 
@@ -286,8 +289,7 @@ def score_texts(
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("used"))
     texts = rows.where("used").select("text")
-    chosen = sample_per_label(rows.where("used").select("id", "used"), "id", "used", weight_texts)
-    model = train(texts, rows.join(F.broadcast(chosen.select("id")), "id").select("text"))
+    model = train(texts)
 
     words = materialize(
         texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")

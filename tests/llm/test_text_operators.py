@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -233,6 +234,18 @@ def test_language_model(spark):
     assert got[1].bits_per_byte < 0.5 < 4 < got[51].bits_per_byte and got[1].score <= 0
 
 
+def test_language_model_learns_its_weights_from_every_text(spark):
+    """Made-up texts in one partition: the weights are those of one pass over all of them."""
+    texts = [f"text {i} of {i % 7} kinds" for i in range(700)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    own = replace(model, weights=np.full_like(model.weights, 0.3))
+    for start in range(0, len(texts), language_model.WEIGHT_TEXTS):
+        learnt = np.zeros((2, *own.weights.shape))
+        own.log2(texts[start:start + language_model.WEIGHT_TEXTS], learnt)
+        own = replace(own, weights=(learnt[0] / learnt[1]).astype(np.float32))
+    assert np.allclose(model.weights, own.weights, atol=1e-5)
+
+
 @pytest.mark.parametrize("run", [
     exact_dedup.duplicate_groups, exact_dedup.drop_duplicates, near_duplicates.similar_documents, personal_data.find_entities,
     lambda d: language_id.predict(d, language_id.train(d, F.lit(True), lang_col="run")),
