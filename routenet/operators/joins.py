@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routenet.session import materialize
+
 #: Largest row count a dimension may have to be broadcast explicitly.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -55,34 +57,45 @@ def lookup_code(
 NULL_KEY_SPREAD = 4096
 
 
+def id_blocks(parent: DataFrame, col: str) -> DataFrame:
+    """The distinct non-NULL whole numbers in ``col``, as one row of 64 bits per block of 64 numbers.
+
+    Ids are mostly given out one after the other, so this is up to 64 times shorter than a
+    list of them.  It is written out, so that the planner sees how small it is before it
+    decides to shuffle the rows that are checked against it.  Scattered ids take a row each.
+    """
+    ids = parent.select(F.col(col).cast("bigint").alias("id")).where(F.col("id").isNotNull())
+    return materialize(ids.groupBy(F.shiftright("id", 6).alias("_ref_block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(id & 63 AS int))")).alias("_ref_bits")), "known-ids")
+
+
 def reference_flag(
     df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str, salt: str | None = None
 ) -> DataFrame:
-    """Add boolean ``flag``: ``col`` is not NULL and exists in ``parent``.
-
-    The parent is reduced to distinct non-NULL keys first, so the join never fans out.
-    Rows with a NULL key can never match, but as one join key they would all meet in a
-    single task; they are spread instead.  The join key is (value, is-NULL): a NULL value
-    is replaced by a salt from column ``salt`` (hashed into ``NULL_KEY_SPREAD`` values),
-    and the parent side always has is-NULL false, so salted rows find no parent.  With no
-    salt column the comparison is null-safe.  Neither form lets the optimizer infer an
-    ``IS NOT NULL`` filter to push into the child's parsing.
+    """Add boolean ``flag``: the whole number ``col`` is not NULL and exists in ``parent``.
+
+    ``parent`` is a table or its prepared :func:`id_blocks`, which hold each block once, so
+    the join never fans out.  Rows with a NULL key can never match, but as one join key they
+    would all meet in a single task; they are spread instead.  The join key is (block,
+    is-NULL): a NULL block is replaced by a salt from column ``salt`` (hashed into
+    ``NULL_KEY_SPREAD`` values), and the parent side always has is-NULL false, so salted rows
+    find no parent.  With no salt column the comparison is null-safe.  Neither form lets the
+    optimizer infer an ``IS NOT NULL`` filter to push into the child's parsing.
     """
-    keys = (
-        parent.select(F.col(parent_col).alias("_ref_key")).where(F.col("_ref_key").isNotNull())
-        .distinct().withColumn("_ref_null", F.lit(False)).withColumn("_ref_hit", F.lit(True))
-    )
+    blocks = parent if "_ref_block" in parent.columns else id_blocks(parent, parent_col)
+    keys = blocks.withColumn("_ref_null", F.lit(False))
+    keyed = df.withColumn("_ref_value", F.shiftright(F.col(col).cast("bigint"), 6))
     if salt is None:
-        joined = df.join(keys, df[col].eqNullSafe(keys["_ref_key"]), "left")
+        joined = keyed.join(keys, keyed["_ref_value"].eqNullSafe(keys["_ref_block"]), "left")
     else:
         spread = F.pmod(F.xxhash64(F.col(salt)), F.lit(NULL_KEY_SPREAD))
-        value = F.coalesce(F.col(col), spread.cast(df.schema[col].dataType))
-        salted = df.withColumn("_ref_value", value).withColumn("_ref_isnull", F.col(col).isNull())
+        salted = keyed.withColumn("_ref_value", F.coalesce("_ref_value", spread)).withColumn(
+            "_ref_isnull", F.col(col).isNull())
         joined = salted.join(
-            keys, (salted["_ref_value"] == keys["_ref_key"]) & (salted["_ref_isnull"] == keys["_ref_null"]), "left"
-        ).drop("_ref_value", "_ref_isnull")
-    return joined.withColumn(flag, F.coalesce(F.col("_ref_hit"), F.lit(False))).drop(
-        "_ref_key", "_ref_null", "_ref_hit")
+            keys, (salted["_ref_value"] == keys["_ref_block"]) & (salted["_ref_isnull"] == keys["_ref_null"]), "left"
+        ).drop("_ref_isnull")
+    hit = F.expr(f"shiftrightunsigned(_ref_bits, cast(`{col}` & 63 AS int)) & 1") == 1
+    return joined.withColumn(flag, F.coalesce(hit, F.lit(False))).drop("_ref_value", "_ref_block", "_ref_bits", "_ref_null")
 
 
 def split_by_references(

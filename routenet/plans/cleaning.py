@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routenet.operators.fields import Field, clean_fields
-from routenet.operators.joins import broadcast_if_small, lookup_code, lookup_table, split_by_references
+from routenet.operators.joins import broadcast_if_small, id_blocks, lookup_code, lookup_table, split_by_references
 from routenet.operators.numbering import assign_surrogate_key
 from routenet.operators.rows import dedup_keep_first, explode_tokens, require_keys
 from routenet.schema import ORDER_COLUMN, TABLES
@@ -154,8 +154,17 @@ def parse_routes(raw: DataFrame) -> DataFrame:
     return clean_fields(raw, ROUTE_FIELDS, keep=[FR])
 
 
+def known_ids(table: DataFrame, key: str) -> DataFrame:
+    """The ids of a table in the short form that routes are checked against."""
+    return table if key not in table.columns else id_blocks(table, key)
+
+
 def flag_routes(parsed: DataFrame, airline: DataFrame, airport: DataFrame) -> DataFrame:
-    """Add ``valid``: the airline and both airports exist (a NULL id is invalid)."""
+    """Add ``valid``: the airline and both airports exist (a NULL id is invalid).
+
+    ``airline`` and ``airport`` are the tables or their prepared :func:`known_ids`.
+    """
+    airline, airport = known_ids(airline, "airline_id"), known_ids(airport, "airport_id")
     return split_by_references(
         parsed,
         [

@@ -98,8 +98,8 @@ class RouteStreamCleaner:
 
     def __init__(self, airline: DataFrame, airport: DataFrame, tables: StreamTables,
                  null_tokens=("\\N", "")):
-        self.airline_ids = airline.select("airline_id")
-        self.airport_ids = airport.select("airport_id")
+        self.airline_ids = C.known_ids(airline, "airline_id")
+        self.airport_ids = C.known_ids(airport, "airport_id")
         self.tables = tables
         self.null_tokens = tuple(null_tokens)
 
