@@ -81,7 +81,11 @@ def check_types(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per reference: child rows with a non-null key absent from the parent."""
+    """Per reference: child rows with a non-null key absent from the parent.
+
+    Equal keys of the child are counted before the join, so that an airport or airline with
+    many routes is one row per task from there on.
+    """
     frames = []
     for name in TABLE_ORDER:
         for ref in TABLES[name].references:
@@ -89,8 +93,9 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
             parent_keys = tables[ref.parent].select(
                 *[F.col(p).alias(c) for c, p in zip(ref.columns, ref.parent_columns)]).distinct()
             cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
-            orphans = child.where(cond).join(parent_keys, list(ref.columns), "left_anti")
-            frames.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+            used = child.where(cond).groupBy(*ref.columns).agg(F.count(F.lit(1)).alias("n"))
+            orphans = used.join(parent_keys, list(ref.columns), "left_anti")
+            frames.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows")).select(
                 F.lit(ref.name(name)).alias("constraint_name"), "orphan_rows"))
     return _union(frames)
 

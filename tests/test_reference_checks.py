@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from routenet.operators.joins import id_blocks, reference_flag
+from routenet.plans import integrity as V
+from routenet.plans.network import build_from_feeds
+from test_plans_and_accuracy import plan_text
+from test_rules_network import small_feeds
 
 EDGES = [-2**63, -65, -64, -63, -1, 0, 1, 63, 64, 2**31, 2**63 - 1]
 
@@ -20,3 +25,13 @@ def test_only_known_ids_are_found(spark, salt):
 
 def test_ids_in_order_take_a_row_per_64(spark):
     assert id_blocks(spark.range(64, 64 * 101), "id").count() == 100
+
+
+def test_orphans_are_counted_by_key_before_the_join(spark):
+    # Invented routes: three from an airport that isn't there, one without a start.
+    tables = build_from_feeds(small_feeds(spark, [])).tables()
+    tables["route"] = spark.createDataFrame(
+        [(1, 10, 9, 1, 0), (2, 10, 9, 2, 0), (3, 10, 9, 2, 0), (4, 10, None, 2, 0)], tables["route"].schema)
+    found = V.check_foreign_keys(tables).where(F.col("orphan_rows") > 0)
+    assert [tuple(r) for r in found.collect()] == [("route.source_airport_id->airport", 3)]
+    assert "partial_sum(n" in plan_text(found)
