@@ -26,7 +26,7 @@ from routenet.plans import rankings as Q
 from routenet.plans import reachability as R
 from routenet.plans import country_names, refresh, repairs
 from routenet.plans import traffic as T
-from routenet.plans.network import Network, load_network, read_feeds
+from routenet.plans.network import Network, load_network, parse_feeds, read_feeds
 from routenet.schema import FEED_COLUMNS, TABLES
 from routenet.session import checkpoint_dir, materialize, scratch_path
 from routenet.sources.feeds import feed_version, has_parquet_feed, read_any_feed
@@ -214,7 +214,8 @@ def coercion_failures(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def repeated_feed_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Review list: feed keys on several rows, the row cleaning keeps, and whether copies differ."""
-    return P.repeated_feed_keys(net_of(spark, feed_dir))
+    feeds = {f: read_any_feed(spark, feed_dir, f) for f in FEED_COLUMNS if f != "route_feed"}
+    return P.repeated_feed_keys(parse_feeds(feeds))
 
 
 def unmatched_country_names(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -86,12 +86,28 @@ def read_feeds(
     return {f: read_any_feed(spark, feed_dir, f, tokens) for f in FEEDS}
 
 
-def build_from_feeds(feeds: dict[str, DataFrame]) -> Network:
-    """Run every cleaning job; materialise the dimensions and the numbered routes."""
+@dataclass(frozen=True)
+class ParsedFeeds:
+    """The feeds with every airport and airline row parsed; the routes aren't touched."""
+
+    feeds: dict[str, DataFrame]
+    country_ordered: DataFrame
+    airports_parsed: DataFrame
+    airlines_parsed: DataFrame
+
+
+def parse_feeds(feeds: dict[str, DataFrame]) -> ParsedFeeds:
+    """Clean the countries and parse the airport and airline feeds with their country codes."""
     country_ordered = materialize(C.clean_countries(feeds["country_feed"], keep_order=True))
     lookup = C.country_lookup(country_ordered)
-    airports_parsed = C.parse_airports(feeds["airport_feed"], lookup)
-    airlines_parsed = C.parse_airlines(feeds["airline_feed"], lookup)
+    return ParsedFeeds(feeds, country_ordered, C.parse_airports(feeds["airport_feed"], lookup),
+                       C.parse_airlines(feeds["airline_feed"], lookup))
+
+
+def build_from_feeds(feeds: dict[str, DataFrame]) -> Network:
+    """Run every cleaning job; materialise the dimensions and the numbered routes."""
+    parsed = parse_feeds(feeds)
+    country_ordered, airports_parsed, airlines_parsed = parsed.country_ordered, parsed.airports_parsed, parsed.airlines_parsed
     airport = materialize(C.clean_airports(airports_parsed))
     airline = materialize(C.clean_airlines(airlines_parsed))
     # The parsed, validated feed is the common input of the routes, the reject report and

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from routenet.functions.text import clean_text
 from routenet.operators.fields import clean_fields
 from routenet.plans import cleaning as C
-from routenet.plans.network import Network
+from routenet.plans.network import Network, ParsedFeeds
 from routenet.schema import FEED_COLUMNS
 
 
@@ -71,8 +71,11 @@ def _repeats(df: DataFrame, feed: str, key: F.Column, others: list[str]) -> Data
     )
 
 
-def repeated_feed_keys(net: Network) -> DataFrame:
-    """Review list of feed keys occurring on several rows (after cleaning the keys)."""
+def repeated_feed_keys(net: Network | ParsedFeeds) -> DataFrame:
+    """Review list of feed keys occurring on several rows (after cleaning the keys).
+
+    The parsed feeds are enough; no route is read.
+    """
     country = net.feeds["country_feed"].select(
         "feed_row", F.upper(clean_text("iso_code")).alias("iso_code"), clean_text("name").alias("country_name"))
     plane = net.feeds["plane_feed"].select(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
+from routenet import jobs
 from routenet.operators.joins import id_blocks, reference_flag
 from routenet.plans import integrity as V
 from routenet.plans.network import build_from_feeds
@@ -27,6 +31,14 @@ def test_ids_in_order_take_a_row_per_64(spark):
     assert id_blocks(spark.range(64, 64 * 101), "id").count() == 100
 
 
+def test_repeated_keys_need_no_routes(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("country_feed", "plane_feed", "airport_feed", "airline_feed"):
+        shutil.copy(f"{sf0001}/{name}.parquet", folder)
+    got = {tuple(r) for r in jobs.repeated_feed_keys(spark, folder).collect()}
+    assert got == {tuple(r) for r in jobs.repeated_feed_keys(spark, sf0001).collect()}
+
+
 def test_orphans_are_counted_by_key_before_the_join(spark):
     # Invented routes: three from an airport that isn't there, one without a start.
     tables = build_from_feeds(small_feeds(spark, [])).tables()
