@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from feeds import airline, airport, feed, route
 from routenet.plans import rankings as Q
+from routenet.plans import traffic as T
 from routenet.plans.network import build_from_feeds
+from test_plans_and_accuracy import plan_text
 
 
 def small_feeds(spark, routes, airports=None, airlines=None):
@@ -68,3 +70,11 @@ def test_reject_reports(spark):
     assert [tuple(r) for r in net.reports()["unmatched_equipment_codes"].collect()] == [(1, "ZZ9")]
     assert [tuple(r) for r in net.route_equipment.collect()] == [(1, "744")]
     assert net.route.count() == 1
+
+
+def test_equipment_usage_counts_without_route_ids(spark):
+    airlines = [airline(10, "Red", "Alpha"), airline(20, "Blue", "Beta")]
+    routes = [route(10, 1, 2, "744 744 ZZ9"), route(10, 2, 1, "744"), route(20, 1, 2, "744"), route(20, 2, 1)]
+    used = T.equipment_usage(build_from_feeds(small_feeds(spark, routes, airlines=airlines)))
+    assert sorted(tuple(r) for r in used.collect()) == [("744", 3, 2), ("777", 0, 0)]
+    assert "route_id" not in plan_text(used)
