@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from routenet.operators import graph
 from routenet.operators.graph import page_rank, strong_components, weak_components
 
 
@@ -93,3 +94,15 @@ def test_empty_graph(spark):
     assert strong_components(v, e).count() == 0
     w = spark.createDataFrame([], "src long, dst long, weight long")
     assert page_rank(v, w).count() == 0
+
+
+def test_page_rank_over_a_grid_of_cells(spark, monkeypatch):
+    """Dealt to a grid of nine cells, the edges give the ranks that they give in one cell."""
+    ids, edges = random_graph(5)
+    v, e = frames(spark, ids, edges)
+    weighted = e.groupBy("src", "dst").count().withColumnRenamed("count", "weight")
+    want = {r.id: r["rank"] for r in page_rank(v, weighted).collect()}
+    monkeypatch.setattr(graph, "RANK_CELL_EDGES", weighted.count() / 9)
+    got = {r.id: r["rank"] for r in page_rank(v, weighted).collect()}
+    assert got == pytest.approx(want, rel=1e-9) and set(got) == set(ids)
+    assert sum(got.values()) == pytest.approx(1)
