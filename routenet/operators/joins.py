@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+#: Rows that a task can sort and group in a few hundred MB.
+PARTITION_ROWS = 1 << 20
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many partitions as ``rows`` rows need, if the session's usual number is too small.
+
+    What follows and needs the same keys together works in these partitions, so a task's memory doesn't
+    grow with the table.  Both sides of a join must be spread for the same ``rows``.
+    """
+    needed = math.ceil(rows / PARTITION_ROWS)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(needed, *keys) if needed > usual else df
+
+
 def lookup_table(dim: DataFrame, dim_name: str, dim_code: str, out: str, dim_order: str | None = None) -> DataFrame:
     """One code per name (the first by ``dim_order``), size-checked for broadcasting."""
     if dim_order is not None:

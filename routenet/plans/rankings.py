@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routenet.functions.numeric import coalesce_add, percentage
+from routenet.operators.joins import spread
 from routenet.plans.network import Network, airport_names
 
 
@@ -29,17 +30,25 @@ def route_pairs(net: Network) -> DataFrame:
     Every analytic that joins routes to airports starts here: pairs served by several
     rows collapse map-side before the join shuffles them.
     """
-    return net.route.groupBy("source_airport_id", "destination_airport_id", "airline_id").agg(
+    pair = ["source_airport_id", "destination_airport_id"]
+    routes = spread(net.route.select(*pair, "airline_id"), net.route.count(), *pair)
+    return routes.groupBy(*pair, "airline_id").agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
+def with_countries(net: Network, pairs: DataFrame) -> DataFrame:
+    """Rows with a source and a destination airport, with the ISO code of both (NULL when an end has none)."""
+    rows = net.route.count()
+    for end, iso in (("source_airport_id", "src_iso"), ("destination_airport_id", "dst_iso")):
+        codes = net.airport.select(F.col("airport_id").alias(end), F.col("iso_code").alias(iso))
+        pairs = spread(pairs, rows, end).join(spread(codes, rows, end), end)
+    return pairs
+
+
 def pairs_with_countries(net: Network) -> DataFrame:
     """Route pairs with the ISO code of both ends (NULL when an end has none)."""
-    codes = net.airport.select("airport_id", "iso_code")
-    src = codes.select(F.col("airport_id").alias("source_airport_id"), F.col("iso_code").alias("src_iso"))
-    dst = codes.select(F.col("airport_id").alias("destination_airport_id"), F.col("iso_code").alias("dst_iso"))
-    return route_pairs(net).join(src, "source_airport_id").join(dst, "destination_airport_id")
+    return with_countries(net, route_pairs(net))
 
 
 def country_names(net: Network, code: str, name: str) -> DataFrame:
@@ -138,17 +147,22 @@ def international_route_share(net: Network, k: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- country pairs
 
 def country_pair_counts(net: Network, domestic: bool = True) -> DataFrame:
-    """Per ordered (source, destination) ISO pair: route rows, airlines, airport pairs."""
-    p = pairs_with_countries(net).where(F.col("src_iso").isNotNull() & F.col("dst_iso").isNotNull())
+    """Per ordered (source, destination) ISO pair: route rows, airlines, airport pairs.
+
+    Airport pairs are counted on the network's distinct pairs, and routes are summed per airline first,
+    so no task has to tell apart all airlines and airport pairs of its countries.
+    """
+    key = [F.col("src_iso").alias("source_iso_code"), F.col("dst_iso").alias("destination_iso_code")]
+    wanted = F.col("src_iso").isNotNull() & F.col("dst_iso").isNotNull()
     if not domestic:
-        p = p.where(F.col("src_iso") != F.col("dst_iso"))
-    return p.groupBy(
-        F.col("src_iso").alias("source_iso_code"), F.col("dst_iso").alias("destination_iso_code")
-    ).agg(
-        F.sum("n").cast("bigint").alias("route_count"),
-        F.count_distinct("airline_id").alias("number_of_airlines"),
-        F.count_distinct("source_airport_id", "destination_airport_id").alias("airport_pairs"),
-    )
+        wanted = wanted & (F.col("src_iso") != F.col("dst_iso"))
+    flown = spread(pairs_with_countries(net).where(wanted), net.route.count(), "src_iso", "dst_iso", "airline_id")
+    routes = flown.groupBy(*key, "airline_id").agg(F.sum("n").alias("n")).groupBy(
+        "source_iso_code", "destination_iso_code").agg(
+        F.sum("n").cast("bigint").alias("route_count"), F.count("airline_id").alias("number_of_airlines"))
+    served = net.edges().withColumnsRenamed({"src": "source_airport_id", "dst": "destination_airport_id"})
+    pairs = with_countries(net, served).where(wanted).groupBy(*key).agg(F.count(F.lit(1)).alias("airport_pairs"))
+    return routes.join(pairs, ["source_iso_code", "destination_iso_code"])
 
 
 def _name_pairs(net: Network, counts: DataFrame) -> DataFrame:

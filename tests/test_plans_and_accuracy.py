@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feeds import six_airport_feeds
 from routenet import jobs
+from routenet.operators import joins
 from routenet.plans import reachability as R
 from routenet.plans.network import build_from_feeds
 from routenet.schema import FEED_COLUMNS
@@ -52,6 +53,22 @@ def test_scan_prunes_columns(spark, sf0001):
     assert "ReadSchema: struct<feed_row:bigint,stops:string>" in plan
 
 
+@pytest.mark.parametrize("name", ["country_pair_matrix"])
+def test_distinct_values_are_counted_in_steps(spark, sf0001, name):
+    """Spark copies each row once per kind of distinct value, marked by a ``gid``, when it counts several at once."""
+    assert "gid" not in plan_text(getattr(jobs, name)(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["country_pair_matrix"])
+def test_more_routes_get_more_partitions(spark, sf001, monkeypatch, name):
+    """The counts stay the same when the routes fill more partitions than the session usually makes."""
+    few = getattr(jobs, name)(spark, sf001)
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 2000)
+    many = getattr(jobs, name)(spark, sf001)
+    assert "REPARTITION_BY_NUM" in plan_text(many) and "REPARTITION_BY_NUM" not in plan_text(few)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
+
+
 def test_approximate_reach_bounds(spark, sf001):
     exact = {r.airport_id: (r.direct_destinations, r.one_stop_destinations)
              for r in jobs.one_stop_reach_all(spark, sf001).collect()}
