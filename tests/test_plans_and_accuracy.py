@@ -53,13 +53,13 @@ def test_scan_prunes_columns(spark, sf0001):
     assert "ReadSchema: struct<feed_row:bigint,stops:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["country_pair_matrix", "country_pair_routes"])
+@pytest.mark.parametrize("name", ["country_pair_matrix", "country_pair_routes", "airline_reach_by_id"])
 def test_distinct_values_are_counted_in_steps(spark, sf0001, name):
     """Spark copies each row once per kind of distinct value, marked by a ``gid``, when it counts several at once."""
     assert "gid" not in plan_text(getattr(jobs, name)(spark, sf0001))
 
 
-@pytest.mark.parametrize("name", ["country_pair_matrix", "country_pair_routes"])
+@pytest.mark.parametrize("name", ["country_pair_matrix", "country_pair_routes", "airline_reach_by_id"])
 def test_more_routes_get_more_partitions(spark, sf001, monkeypatch, name):
     """The counts stay the same when the routes fill more partitions than the session usually makes."""
     few = getattr(jobs, name)(spark, sf001)
