@@ -53,7 +53,7 @@ def test_scan_prunes_columns(spark, sf0001):
     assert "ReadSchema: struct<feed_row:bigint,stops:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["country_pair_matrix", "country_pair_routes", "airline_reach_by_id"])
+@pytest.mark.parametrize("name", ["country_pair_matrix", "country_pair_routes", "airline_reach_by_id", "traffic_rollup"])
 def test_distinct_values_are_counted_in_steps(spark, sf0001, name):
     """Spark copies each row once per kind of distinct value, marked by a ``gid``, when it counts several at once."""
     assert "gid" not in plan_text(getattr(jobs, name)(spark, sf0001))
