@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeds import airline, airport, feed, route, six_airport_feeds
+from routenet.operators import sphere
 from routenet.operators.graph import triangle_counts
 from routenet.operators.sphere import canonical, nearest_places
 from routenet.plans import distances as D
@@ -136,6 +137,16 @@ def test_nearest_places_equal_a_full_search(spark, spread):
         assert r.km == pytest.approx(plain_nearest((r.lat, r.lon), targets), abs=1e-6) and targets[r.id] != (r.lat, r.lon)
 
 
+def test_few_cubes_are_left_of_a_list(spark):
+    rng = random.Random(2)
+    places = spark.createDataFrame(
+        [(i, math.degrees(math.asin(rng.uniform(-1, 1))), rng.uniform(-180, 180)) for i in range(2000)], "id long, lat double, lon double")
+    lists = sphere._cubes(sphere._points(places), sphere.FIRST_EDGE)
+    met = places.withColumn("limit", F.lit(float("inf"))).crossJoin(lists).select("lat", "lon", "limit", "cubes")
+    assert lists.select(F.size("cubes")).first()[0] > 50
+    assert met.mapInArrow(sphere._nearest_cubes(sphere.FIRST_EDGE), sphere.FOUND).count() < 10 * 2000
+
+
 def test_nearest_places_without_another_target(spark):
     one = spark.createDataFrame([(1.0, 2.0)], "lat double, lon double")
     assert nearest_places(one, one.withColumn("id", F.lit(5))).isEmpty()
