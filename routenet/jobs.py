@@ -26,7 +26,7 @@ from routenet.plans import rankings as Q
 from routenet.plans import reachability as R
 from routenet.plans import country_names, refresh, repairs
 from routenet.plans import traffic as T
-from routenet.plans.network import Network, load_network, parse_feeds, read_feeds
+from routenet.plans.network import Network, load_network, parse_feeds, read_feeds, reference_tables
 from routenet.schema import FEED_COLUMNS, TABLES
 from routenet.session import checkpoint_dir, materialize, scratch_path
 from routenet.sources.feeds import feed_version, has_parquet_feed, read_any_feed
@@ -479,13 +479,14 @@ def _stream_tables(spark: SparkSession, feed_dir: str, root: str | None = None)
             f"feed order; {feed_dir} has none")
     key = (spark.sparkContext.applicationId, root or feed_version(spark, feed_dir))
     if root or key not in _STREAM_RUNS:
-        net = net_of(spark, feed_dir)
+        # Routes are checked against the airlines and airports alone; those of the feed come in by the stream.
+        airport, airline = reference_tables(parse_feeds(read_feeds(spark, feed_dir)))
         tables = StreamTables(root or scratch_path(spark, "route-stream"))
         # The feed is one Parquet file, or a folder of part files.
         feed = f"{feed_dir.rstrip('/')}/route_feed.parquet"
         single = all(f.endswith("/route_feed.parquet") for f in spark.read.parquet(feed).inputFiles())
         source, glob = (feed_dir.rstrip("/"), "route_feed.parquet") if single else (feed, "*.parquet")
-        cleaner = RouteStreamCleaner(net.airline, net.airport, tables)
+        cleaner = RouteStreamCleaner(airline, airport, tables)
         _STREAM_RUNS[key] = run_to_completion(cleaner, spark, source, glob)
     return _STREAM_RUNS[key]
 

@@ -104,12 +104,16 @@ def parse_feeds(feeds: dict[str, DataFrame]) -> ParsedFeeds:
                        C.parse_airlines(feeds["airline_feed"], lookup))
 
 
+def reference_tables(parsed: ParsedFeeds) -> tuple[DataFrame, DataFrame]:
+    """The clean airports and airlines, which routes are checked against."""
+    return materialize(C.clean_airports(parsed.airports_parsed)), materialize(C.clean_airlines(parsed.airlines_parsed))
+
+
 def build_from_feeds(feeds: dict[str, DataFrame]) -> Network:
     """Run every cleaning job; materialise the dimensions and the numbered routes."""
     parsed = parse_feeds(feeds)
     country_ordered, airports_parsed, airlines_parsed = parsed.country_ordered, parsed.airports_parsed, parsed.airlines_parsed
-    airport = materialize(C.clean_airports(airports_parsed))
-    airline = materialize(C.clean_airlines(airlines_parsed))
+    airport, airline = reference_tables(parsed)
     # The parsed, validated feed is the common input of the routes, the reject report and
     # the codeshare profile, so it is parsed once and kept as typed columns.
     flagged = materialize(C.flag_routes(C.parse_routes(feeds["route_feed"]), airline, airport), "parsed-routes")

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import as_multiset
+from routenet import jobs
 from routenet.plans import rankings as Q
 from routenet.plans.network import load_network
 from routenet.schema import FEED_COLUMNS
@@ -62,3 +63,14 @@ def test_stream_matches_batch_with_restart(spark, sf0001):
     ends = Q.endpoint_counts(net).collect()
     assert traffic == {r.airport_id: (r.outgoing_routes, r.incoming_routes) for r in ends}
     assert set(FEED_COLUMNS["route_feed"]) - set(quarantine.columns) == set()
+
+
+def test_stream_jobs_build_no_routes_of_their_own(spark, sf0001, monkeypatch):
+    want = {(r.airport_id, r.outgoing_routes, r.incoming_routes) for r in Q.endpoint_counts(load_network(spark, sf0001)).collect()}
+
+    def refuse(*_):
+        raise AssertionError("the whole network was asked for")
+
+    monkeypatch.setattr(jobs, "net_of", refuse)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert {tuple(r) for r in jobs.stream_airport_traffic(spark, sf0001, root).collect()} == want
