@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import as_multiset
-from feeds import six_airport_feeds
+from feeds import airport, feed, route, six_airport_feeds
 from routenet.plans import rankings as Q
 from routenet.plans import reachability as R
 from routenet.plans.network import build_from_feeds
@@ -105,3 +105,14 @@ def test_batch_equals_single_starts(spark, sf001):
     for code in codes:
         single = [tuple(r) for r in R.one_stop_destinations(big, code).collect()]
         assert as_multiset(by_code.get(code, [])) == as_multiset(single)
+
+
+def test_batch_counts_a_stopover_once_for_airports_that_look_alike(spark):
+    feeds = six_airport_feeds(spark, [route(10, 2, 7), route(20, 3, 8), route(10, 1, 8)])
+    twins = [airport(i, "FOU", "Gamma", name="Airport 4") for i in (4, 7, 8)]
+    feeds["airport_feed"] = feed(spark, "airport_feed", [
+        airport(1, "ONE", "Alpha"), airport(2, "TWO", "Alpha"), airport(3, "THR", "Beta"), airport(5, "FIV", "Nowhere"), *twins])
+    alike = build_from_feeds(feeds)
+    batch = R.one_stop_destinations_batch(alike, ["ONE"]).collect()
+    assert {(r.reachable_airport, r.possible_stopovers) for r in batch} == {("FOU", 2), ("FIV", 1)}
+    assert as_multiset(tuple(r)[1:] for r in batch) == as_multiset(R.one_stop_destinations(alike, "ONE").collect())
