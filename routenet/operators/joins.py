@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routenet.session import materialize
@@ -39,6 +40,21 @@ def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(needed, *keys) if needed > usual else df
 
 
+@contextmanager
+def partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Shuffle into as many partitions as ``rows`` rows need, if the session's usual number is too small.
+
+    Unlike :func:`spread` it leaves equal rows to be combined before the shuffle.  It acts on what is run inside.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(usual), math.ceil(rows / PARTITION_ROWS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def lookup_table(dim: DataFrame, dim_name: str, dim_code: str, out: str, dim_order: str | None = None) -> DataFrame:
     """One code per name (the first by ``dim_order``), size-checked for broadcasting."""
     if dim_order is not None:

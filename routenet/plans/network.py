@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routenet.functions.text import DEFAULT_NULL_TOKENS
-from routenet.operators.joins import broadcast_if_small
+from routenet.operators.joins import broadcast_if_small, partitions_for
 from routenet.plans import cleaning as C
 from routenet.schema import FEEDS
 from routenet.session import materialize
@@ -46,7 +46,8 @@ class Network:
     def shared(self, name: str, build) -> DataFrame:
         """Materialise ``build(self)`` once under ``name`` and reuse it afterwards."""
         if name not in self._shared:
-            self._shared[name] = materialize(build(self), name)
+            with partitions_for(self.route.sparkSession, self.route.count()):
+                self._shared[name] = materialize(build(self), name)
         return self._shared[name]
 
     def edges(self) -> DataFrame:
@@ -126,8 +127,9 @@ def with_routes(flagged: DataFrame, *, country_ordered: DataFrame, plane: DataFr
     """The network of the given tables and the valid rows of a parsed route feed."""
     # Range partitioning samples its input in a job of its own, so the distinct routes are
     # written once first rather than aggregated twice.
-    distinct = materialize(C.distinct_routes(flagged), "distinct-routes")
-    numbered = materialize(C.number_routes(distinct), "routes")
+    with partitions_for(flagged.sparkSession, flagged.count()):
+        distinct = materialize(C.distinct_routes(flagged), "distinct-routes")
+        numbered = materialize(C.number_routes(distinct), "routes")
     country = country_ordered.drop("feed_row")
     return Network(
         country=country, country_ordered=country_ordered, country_dim=broadcast_if_small(country), plane=plane,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,21 @@ def test_more_routes_get_more_partitions(spark, sf001, monkeypatch, name):
     assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
 
 
+def test_batch_counts_stopovers_by_id(spark, sf0001):
+    """Paths are many more than destinations, so they are counted before names are joined to them."""
+    plan = plan_text(jobs.one_stop_destinations_batch(spark, sf0001, ["AAA"]))
+    assert not re.search(r"Aggregate\(keys=\[start_iata#\d+, [^]]*airport_name", plan)
+
+
+def test_shared_tables_are_built_in_enough_partitions(spark, monkeypatch):
+    """The setting holds while a table is built, and the session has its usual one afterwards."""
+    net, setting, seen = build_from_feeds(six_airport_feeds(spark)), "spark.sql.shuffle.partitions", []
+    usual, routes = spark.conf.get(setting), net.route.count()
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 0.5)
+    net.shared("probe", lambda n: seen.append(spark.conf.get(setting)) or n.route)
+    assert seen == [str(2 * routes)] and 2 * routes > int(usual) == int(spark.conf.get(setting))
+
+
 def test_approximate_reach_bounds(spark, sf001):
     exact = {r.airport_id: (r.direct_destinations, r.one_stop_destinations)
              for r in jobs.one_stop_reach_all(spark, sf001).collect()}
